@@ -145,26 +145,32 @@ def with_trip_id(trips: DataFrame, sequence: Column | None = None) -> DataFrame:
 
 
 def to_bronze(
-    raw: DataFrame, centroids: DataFrame | None = None, sequence: Column | None = None
+    raw: DataFrame,
+    centroids: DataFrame | None = None,
+    sequence: Column | None = None,
+    number_rows: bool = True,
 ) -> DataFrame:
     """Location-ID raw trips as the twelve bronze columns; one row per raw row.
 
-    Missing required source columns are named before anything runs.
+    Missing required source columns are named before anything runs.  With
+    ``number_rows=False`` the ``trip_id`` column is null, for plans that
+    never use it (streaming aggregations cannot number rows).
     """
     adapted = adapt_columns(raw)
     require_columns(adapted.columns, BRONZE_REQUIRED, "raw trips")
     located = resolve_coordinates(adapted, centroids)
     require_columns(located.columns, COORDINATE_COLUMNS, "raw trips (coordinates or location IDs)")
-    conformed = with_trip_id(
-        located.withColumns(
-            {
-                "driver_id": F.col("driver_id").cast("string"),
-                "trip_distance_km": F.col("trip_distance_miles") * F.lit(KM_PER_MILE),
-                "payment_type": codes.payment_label(F.col("payment_type_code")),
-            }
-        ),
-        sequence,
+    derived = located.withColumns(
+        {
+            "driver_id": F.col("driver_id").cast("string"),
+            "trip_distance_km": F.col("trip_distance_miles") * F.lit(KM_PER_MILE),
+            "payment_type": codes.payment_label(F.col("payment_type_code")),
+        }
     )
+    if number_rows:
+        conformed = with_trip_id(derived, sequence)
+    else:
+        conformed = derived.withColumn("trip_id", F.lit(None).cast("string"))
     return conformed.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.BRONZE.fields]
     )

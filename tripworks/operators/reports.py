@@ -60,12 +60,12 @@ _NEEDS = {
 }
 
 
-def _partials_for(columns: tuple[str, ...]) -> list[Column]:
+def partial_aggregates(columns: tuple[str, ...]) -> list[Column]:
     wanted = {p for c in columns for p in _NEEDS.get(c, ())}
     return [build().alias(name) for name, build in _PARTIALS.items() if name in wanted]
 
 
-def _finals(keys: tuple[str, ...], columns: tuple[str, ...]) -> list[Column]:
+def final_columns(keys: tuple[str, ...], columns: tuple[str, ...]) -> list[Column]:
     out = []
     for c in columns:
         if c in keys:
@@ -81,8 +81,8 @@ def _finals(keys: tuple[str, ...], columns: tuple[str, ...]) -> list[Column]:
 
 def summarize(gold: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
     """Group gold by ``keys`` and return ``columns`` (keys, measures, derived)."""
-    grouped = gold.groupBy(*keys).agg(*_partials_for(columns))
-    return grouped.select(*_finals(keys, columns))
+    grouped = gold.groupBy(*keys).agg(*partial_aggregates(columns))
+    return grouped.select(*final_columns(keys, columns))
 
 
 @dataclass(frozen=True)
@@ -184,7 +184,7 @@ def report_partials(gold: DataFrame) -> DataFrame:
     """
     every = tuple(_NEEDS)
     grouped = gold.groupingSets([[k] for k in REPORT_KEYS], *REPORT_KEYS).agg(
-        *_partials_for(every), F.grouping_id().alias("_gid")
+        *partial_aggregates(every), F.grouping_id().alias("_gid")
     )
     width = len(REPORT_KEYS)
     which = F.lit(None).cast("string")
@@ -199,7 +199,7 @@ def reports_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
     out = {}
     for name, spec in STANDARD_REPORTS.items():
         rows = partials.filter(F.col("_set") == spec.key)
-        out[name] = spec.finish(rows.select(*_finals((spec.key,), spec.columns)))
+        out[name] = spec.finish(rows.select(*final_columns((spec.key,), spec.columns)))
     return out
 
 

@@ -426,3 +426,51 @@ def ordered_report(spark: SparkSession, source_dir: str, name: str = "revenue_by
     if spec.limit is not None:
         numbered = numbered.filter(F.col("position") <= spec.limit)
     return numbered
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_workspace(spark: SparkSession, source_dir: str) -> Workspace:
+    return Workspace.for_sources(spark, source_dir, "stream-v2")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_gold_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw trips into the gold layer, resuming from the saved progress."""
+    from tripworks.sources.tables import table_path
+    from tripworks.streaming import trips
+
+    ws = _stream_workspace(spark, source_dir)
+    _run(trips.stream_gold(
+        spark, table_path(source_dir, "yellow_trips"), table_path(source_dir, "zone_centroids"),
+        table_path(source_dir, "zone_boxes"), f"{ws.root}/gold", f"{ws.root}/checkpoints/gold",
+    ))
+    return trips.read_stream_gold(spark, f"{ws.root}/gold")
+
+
+def _stream_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    from tripworks.sources.tables import table_path
+    from tripworks.streaming import trips
+
+    ws = _stream_workspace(spark, source_dir)
+    result = f"{ws.root}/reports/{name}"
+    _run(trips.stream_report(
+        spark, name, table_path(source_dir, "yellow_trips"), table_path(source_dir, "zone_centroids"),
+        table_path(source_dir, "zone_boxes"), result, f"{ws.root}/checkpoints/{name}",
+    ))
+    return read_layer(spark, result, schemas.REPORTS[name])
+
+
+def stream_demand_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and average fare per hour, kept current by a streaming aggregation."""
+    return _stream_report(spark, source_dir, "demand_by_hour")
+
+
+def stream_revenue_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per pickup zone, kept current by a streaming aggregation."""
+    return _stream_report(spark, source_dir, "revenue_by_zone")
