@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 # Dimension rows beyond which a side is joined by shuffle instead of broadcast.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
+# Decisions already taken in this process, by (session, plan, bound).  A
+# decision only picks the join strategy, never the result, so reusing it
+# for an unchanged plan is always safe.
+_SMALL: dict[tuple[int, int, int], bool] = {}
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SMALL[key]
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
@@ -16,6 +29,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     when the side turns out to be large; a large side is left to the planner
     (sort-merge join, with adaptive skew handling).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

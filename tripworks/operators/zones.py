@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.geo import box_contains, grid_cell
-from tripworks.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
+from tripworks.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast, has_at_most
 
 UNKNOWN_ZONE = "Desconocida"
 
@@ -63,11 +63,10 @@ def box_cells(boxes: DataFrame, cell_degrees: float) -> DataFrame:
 
 
 def _fitting_cell_size(boxes: DataFrame, cell_degrees: float) -> float:
-    """Smallest multiple-of-two cell size whose index stays within bounds."""
+    """Smallest doubling of ``cell_degrees`` whose index stays within bounds."""
     size = cell_degrees
     for _ in range(40):
-        entries = box_cells(boxes, size).limit(MAX_INDEX_ENTRIES + 1).count()
-        if entries <= MAX_INDEX_ENTRIES:
+        if has_at_most(box_cells(boxes, size), MAX_INDEX_ENTRIES):
             return size
         size *= 2
     return size
@@ -95,7 +94,8 @@ def assign_zone(
 ) -> DataFrame:
     """Add ``<out_col>`` (zone name or the unknown name) and ``<out_col>_id``.
 
-    Exactly one output row per input row, duplicates included.
+    Exactly one output row per input row, duplicates included.  The first
+    candidate of the point's cell that contains it is the best-ranked box.
     """
     key, cands = f"_{out_col}_cell", f"_{out_col}_candidates"
     lon, lat = F.col(lon_col), F.col(lat_col)

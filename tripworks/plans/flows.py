@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripworks.operators import clean, conform, zones
 from tripworks.session import ensure_utc
+from tripworks.sources.layers import spread
 from tripworks.sources.tables import read_optional_source, read_source
 
 
@@ -33,20 +34,29 @@ def zone_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "zone_centroids")
 
 
-def bronze(spark: SparkSession, source_dir: str, use_centroids: bool = True) -> DataFrame:
+# Near-unique raw columns used to spread an under-split input over the cores.
+SPREAD_KEYS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def bronze(
+    spark: SparkSession, source_dir: str, use_centroids: bool = True, spread_input: bool = False
+) -> DataFrame:
     """Bronze trips from ``yellow_trips``.
 
     With ``use_centroids`` the centroid table is used when it exists, and
     coordinates are imputed from location IDs when it does not; without it
-    they are always imputed.
+    they are always imputed.  ``spread_input`` spreads a source with fewer
+    splits than cores before conforming (see :func:`layers.spread`).
     """
     centroids = read_optional_source(spark, source_dir, "zone_centroids") if use_centroids else None
-    return conform.to_bronze(yellow_trips(spark, source_dir), centroids)
+    raw = yellow_trips(spark, source_dir)
+    return conform.to_bronze(spread(raw, *SPREAD_KEYS) if spread_input else raw, centroids)
 
 
-def bronze_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_legacy(spark: SparkSession, source_dir: str, spread_input: bool = False) -> DataFrame:
     """Bronze trips from the text-typed ``legacy_trips``."""
-    return conform.to_bronze_text(legacy_trips(spark, source_dir))
+    raw = legacy_trips(spark, source_dir)
+    return conform.to_bronze_text(spread(raw, *SPREAD_KEYS) if spread_input else raw)
 
 
 def silver(spark: SparkSession, source_dir: str) -> DataFrame:

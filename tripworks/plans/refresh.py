@@ -8,6 +8,7 @@ the same input writes the same rows.  Row counts come from
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,18 +63,28 @@ class Workspace:
         return f"{self.root}/samples"
 
 
+def in_parallel(fn, items: list, workers: int = 8) -> list:
+    """``[fn(x) for x in items]`` with the calls submitted from a thread pool.
+
+    For independent small jobs (one per report): Spark runs jobs from
+    different threads concurrently, so their fixed per-job latency overlaps.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 STAGE_ROWS = StructType([StructField("stage", StringType()), StructField("rows", LongType())])
 REPORT_ROWS = StructType([StructField("report_name", StringType()), StructField("rows", LongType())])
 
 
 def write_bronze(spark: SparkSession, source_dir: str, ws: Workspace, use_centroids: bool = True) -> int:
     """Conform ``yellow_trips`` and replace the bronze layer; returns its rows."""
-    return write_layer(flows.bronze(spark, source_dir, use_centroids), ws.bronze)["rows"]
+    return write_layer(flows.bronze(spark, source_dir, use_centroids, spread_input=True), ws.bronze)["rows"]
 
 
 def write_bronze_legacy(spark: SparkSession, source_dir: str, ws: Workspace) -> int:
     """Conform ``legacy_trips`` and replace the (text-typed) bronze layer."""
-    return write_layer(flows.bronze_legacy(spark, source_dir), ws.bronze)["rows"]
+    return write_layer(flows.bronze_legacy(spark, source_dir, spread_input=True), ws.bronze)["rows"]
 
 
 def read_bronze(spark: SparkSession, ws: Workspace, legacy: bool = False) -> DataFrame:
@@ -132,11 +143,12 @@ def write_report_set(spark: SparkSession, gold: DataFrame, reports_root: str) ->
     """
     ensure_checkpoint_dir(spark)
     partials = reports.report_partials(gold).checkpoint(eager=True)
-    rows = []
-    for name, frame in reports.reports_from_partials(partials).items():
-        stats = write_layer(frame, f"{reports_root.rstrip('/')}/{name}", files=1)
-        rows.append((name, stats["rows"]))
-    return spark.createDataFrame(rows, REPORT_ROWS)
+    frames = reports.reports_from_partials(partials)
+
+    def store(name: str) -> tuple[str, int]:
+        return name, write_layer(frames[name], f"{reports_root.rstrip('/')}/{name}", files=1)["rows"]
+
+    return spark.createDataFrame(in_parallel(store, list(frames)), REPORT_ROWS)
 
 
 def full_refresh(spark: SparkSession, source_dir: str, ws: Workspace | None = None) -> DataFrame:

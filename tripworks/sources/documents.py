@@ -9,6 +9,8 @@ publish to it instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,16 +113,17 @@ def publish_report_set(
     """
     if not path_exists(spark, reports_root):
         raise FileNotFoundError(f"report root does not exist: {reports_root}")
-    statuses = []
-    for name in names or schemas.REPORT_NAMES:
+
+    def publish(name: str) -> tuple[str, str, int]:
         table = collection_path(reports_root, name)
         if not path_exists(spark, table):
-            statuses.append((name, "skipped_missing", 0))
-            continue
-        stored = spark.read.parquet(table)
-        if stored.isEmpty():
-            statuses.append((name, "skipped_empty", 0))
-            continue
-        result = publish_documents(stored, collections_root, name, fmt).first()
-        statuses.append((name, "published", int(result["documents"])))
+            return name, "skipped_missing", 0
+        stored = publish_documents(spark.read.parquet(table), collections_root, name, fmt).first()
+        documents = int(stored["documents"])
+        # Only an empty report stores no documents; publishing left it untouched.
+        return name, ("published" if documents > 0 else "skipped_empty"), documents
+
+    names = list(names or schemas.REPORT_NAMES)
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        statuses = list(pool.map(publish, names))
     return spark.createDataFrame(statuses, PUBLISH_STATUS)

@@ -37,6 +37,26 @@ def write_layer(
     return {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread ``df`` over the session's default parallelism when it has fewer partitions.
+
+    A layer written from a source with fewer splits than cores (one file
+    holding one row group, say) would otherwise be one file, and every
+    later stage reading it one task.  Sources with at least that many
+    splits, as any large input has, are returned unchanged: no shuffle.
+    ``keys`` hash-partition the rows (cheaper than round-robin, which sorts
+    each partition first to stay repeatable); pick near-unique columns.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a written layer, typed by ``schema`` when given."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
