@@ -203,10 +203,15 @@ def reports_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def standard_reports(gold: DataFrame) -> dict[str, DataFrame]:
+def standard_reports(gold: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
     """The eight standard reports sharing one aggregation pass.
 
-    The shared partial sums are small (one row per key value); callers that
-    act on several reports should checkpoint them (see the report-set job).
+    The shared partial sums are small (one row per key value).  Reports
+    used together in one query prune different measures, so Spark cannot
+    share the aggregation between them; ``materialize`` checkpoints the
+    partial sums to the session's checkpoint folder so gold is scanned once.
     """
-    return reports_from_partials(report_partials(gold))
+    partials = report_partials(gold)
+    if materialize:
+        partials = partials.checkpoint(eager=True)
+    return reports_from_partials(partials)

@@ -21,7 +21,7 @@ from tripworks import schemas
 from tripworks.operators import clean, conform, insights, profile, reports, sampling, zones
 from tripworks.plans import flows, refresh
 from tripworks.plans.refresh import Workspace
-from tripworks.session import ensure_utc
+from tripworks.session import ensure_checkpoint_dir, ensure_utc
 from tripworks.sources import documents
 from tripworks.sources.layers import read_layer, write_layer
 from tripworks.sources.tables import read_source
@@ -327,7 +327,8 @@ def longest_duration_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures from four reports sharing one aggregation of gold."""
-    r = reports.standard_reports(flows.gold(spark, source_dir))
+    ensure_checkpoint_dir(spark)
+    r = reports.standard_reports(flows.gold(spark, source_dir), materialize=True)
     return insights.overview_kpis(
         r["demand_by_hour"], r["revenue_by_payment_type"], r["avg_duration_by_hour"], r["revenue_by_zone"]
     )
