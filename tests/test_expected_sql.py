@@ -22,3 +22,12 @@ def test_sql_gives_the_documented_check_values(tiny_dir):
     cols, rows = duckdb_rows(tiny_dir, EXPECTED_SQL["row_funnel"])
     funnel = {r[0]: r[1] for r in rows}
     assert funnel["raw"] == funnel["bronze"] and funnel["silver"] == funnel["gold"]
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_implausible_speeds_match_sql(spark, request, folder):
+    from tripworks.plans.expected_sql import IMPLAUSIBLE_SPEED_TRIPS_SQL
+
+    source = request.getfixturevalue(folder)
+    got = spark_rows(jobs.implausible_speed_trips(spark, source))
+    assert diff(got, duckdb_rows(source, IMPLAUSIBLE_SPEED_TRIPS_SQL), ignore=("trip_id",)) is None

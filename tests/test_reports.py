@@ -100,3 +100,14 @@ def test_airport_trip_counted_once(spark):
     got = {r["trip_group"]: (r["trips"], r["avg_duration_min"]) for r in
            insights.airport_vs_average(gold, boxes).collect()}
     assert got == {"airport": (1, 30.0), "all": (2, 20.0)}
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    rows = [dict(hour_of_day=h % 24, pickup_zone=f"p{h % 7}", payment_type=("tarjeta", "app")[h % 2],
+                 fare_amount=round(2.05 + (h * 37 % 1000) / 100, 2), trip_duration_min=(30 + h * 13 % 600) / 60,
+                 trip_distance_km=(h * 7919 % 1000) * 0.0160934) for h in range(400)]
+    gold = _gold(spark, rows)
+    for name in schemas.REPORT_NAMES:
+        base = reports.report(gold, name).collect()
+        assert reports.report(gold.repartition(7), name).collect() == base, name
+        assert reports.report(gold.coalesce(1), name).collect() == base, name

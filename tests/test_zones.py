@@ -102,3 +102,21 @@ def test_gold_plan_does_not_shuffle_trips(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "NestedLoop" not in plan
+
+
+def test_cell_size_follows_box_extent(spark):
+    small = spark.createDataFrame([(i, f"z{i}", i * 0.001, i * 0.001 + 0.0008, 0.0, 0.0008, 2) for i in range(20)],
+                                  schemas.ZONE_BOXES)
+    assert zones.typical_cell_size(small) == 2.0 ** -11
+    assert zones.typical_cell_size(_boxes(spark)) == 2.0 ** -4  # median extent 5/64
+
+
+def test_dimension_csv_reader(spark, scratch):
+    from tripworks.sources.tables import scan_dimension_csv
+
+    path = f"{scratch}/boxes.csv"
+    with open(path, "w") as f:
+        f.write("zone_id,zone_name,min_longitude,max_longitude,min_latitude,max_latitude,priority\n")
+        f.write("1,Centro,-74.0,-73.9,40.7,40.8,2\n2,Aeropuerto,-73.8,-73.7,40.6,40.7,\n")
+    got = scan_dimension_csv(spark, path, schemas.ZONE_BOXES).orderBy("zone_id").collect()
+    assert [(r["zone_id"], r["priority"]) for r in got] == [(1, 2), (2, None)]

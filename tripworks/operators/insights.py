@@ -207,3 +207,42 @@ def unknown_zone_rate(gold: DataFrame) -> DataFrame:
         ).alias("r")
     ).select("r.*")
     return rows.withColumn("unknown_share", F.try_divide(F.col("unknown").cast("double"), F.col("trips")))
+
+
+# Average speed above which a trip is implausible for a city taxi, km/h.
+MAX_PLAUSIBLE_SPEED_KMH = 120.0
+
+
+def implausible_speed_trips(gold: DataFrame, max_kmh: float = MAX_PLAUSIBLE_SPEED_KMH) -> DataFrame:
+    """Gold trips whose distance over duration exceeds ``max_kmh``.
+
+    Cleaning only asks for a positive distance and a duration of at most
+    three hours, so absurd odometer values survive into gold; this lists
+    them with their speed for review.  ``speed_kmh`` is unrounded.
+    """
+    speed = F.col("trip_distance_km") / (F.col("trip_duration_min") / F.lit(60.0))
+    return gold.select(
+        "trip_id", "pickup_datetime", "pickup_zone", "dropoff_zone", "trip_distance_km",
+        "trip_duration_min", speed.alias("speed_kmh"),
+    ).filter(F.col("speed_kmh") > F.lit(max_kmh))
+
+
+def fare_per_km_by_zone(gold: DataFrame) -> DataFrame:
+    """Total fare over total distance per pickup zone, with the totals.
+
+    ``fare_per_km`` is the exact cent total over the exact distance total
+    (millionths of a km), rounded half away from zero to 2 decimals.
+    """
+    totals = gold.groupBy("pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(exact.cents(F.col("fare_amount"))).alias("_cents"),
+        F.sum(exact.distance_units(F.col("trip_distance_km"))).alias("_units"),
+    )
+    return totals.select(
+        "pickup_zone",
+        "trips",
+        exact.money(F.col("_cents")).alias("total_fare"),
+        exact.rounded_ratio(F.col("_units"), F.lit(exact.DISTANCE_UNITS_PER_KM)).alias("total_km"),
+        exact.rounded_ratio(F.col("_cents") * F.lit(exact.DISTANCE_UNITS_PER_KM), F.col("_units") * F.lit(100))
+        .alias("fare_per_km"),
+    )

@@ -69,25 +69,26 @@ def pickup_month_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
-def row_funnel(raw: DataFrame, bronze: DataFrame) -> DataFrame:
+def row_funnel(raw: DataFrame, bronze: DataFrame, gold: DataFrame) -> DataFrame:
     """Rows entering and leaving each stage: raw, bronze, not_null, silver, gold.
 
-    Bronze keeps every raw row and zone assignment keeps every silver row, so
-    one aggregation over bronze with the cleaning predicates gives every
-    count; ``raw`` is counted from its own scan.
+    One aggregation over bronze with the cleaning predicates gives the
+    bronze, not-null and silver counts; raw and gold are counted from their
+    own plans, so a stage that dropped or repeated rows would show.
     """
     typed = add_time_fields(type_bronze(bronze))
     kept = has_keys()
-    stage_counts = typed.agg(
-        F.count(F.lit(1)).alias("bronze"),
-        F.count_if(kept).alias("not_null"),
-        F.count_if(kept & is_valid_trip()).alias("silver"),
+    parts = (
+        raw.agg(F.count(F.lit(1)).alias("raw"))
+        .unionByName(typed.agg(
+            F.count(F.lit(1)).alias("bronze"),
+            F.count_if(kept).alias("not_null"),
+            F.count_if(kept & is_valid_trip()).alias("silver"),
+        ), allowMissingColumns=True)
+        .unionByName(gold.agg(F.count(F.lit(1)).alias("gold")), allowMissingColumns=True)
     )
-    raw_count = raw.agg(F.count(F.lit(1)).alias("raw"))
     stages = ("raw", "bronze", "not_null", "silver", "gold")
-    combined = raw_count.unionByName(stage_counts, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("raw", "bronze", "not_null", "silver")]
-    ).withColumn("gold", F.col("silver"))
+    combined = parts.agg(*[F.max(c).alias(c) for c in stages])
     rows = []
     previous = None
     for s in stages:

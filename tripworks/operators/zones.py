@@ -15,6 +15,8 @@ work per trip is bounded by the boxes in one cell, not by all boxes.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ from tripworks.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_br
 
 UNKNOWN_ZONE = "Desconocida"
 
-# Side of a grid cell in degrees; about 2 km at the city's latitude.
+# Side of a grid cell in degrees when the boxes give no better hint.
 DEFAULT_CELL_DEGREES = 0.02
-# Upper bound on (cell, box) entries; the cell size doubles until it fits.
+# The index may hold this many (cell, box) entries, or this many per box,
+# whichever is more; the cell size doubles until it fits.
 MAX_INDEX_ENTRIES = 2_000_000
+MAX_CELLS_PER_BOX = 16
 
 _BOX_FIELDS = ("min_longitude", "max_longitude", "min_latitude", "max_latitude")
 
@@ -62,11 +66,28 @@ def box_cells(boxes: DataFrame, cell_degrees: float) -> DataFrame:
     )
 
 
-def _fitting_cell_size(boxes: DataFrame, cell_degrees: float) -> float:
-    """Smallest doubling of ``cell_degrees`` whose index stays within bounds."""
-    size = cell_degrees
-    for _ in range(40):
-        if has_at_most(box_cells(boxes, size), MAX_INDEX_ENTRIES):
+def typical_cell_size(boxes: DataFrame, default: float = DEFAULT_CELL_DEGREES) -> float:
+    """A power-of-two cell side near the median box extent.
+
+    Cells about as large as a typical box keep both the index small and the
+    candidates per cell few, whatever the scale of the boxes.
+    """
+    extent = F.greatest(
+        F.col("max_longitude") - F.col("min_longitude"), F.col("max_latitude") - F.col("min_latitude")
+    )
+    row = boxes.agg(F.percentile_approx(extent, 0.5).alias("m")).first()
+    median = row["m"] if row is not None else None
+    if median is None or not math.isfinite(median) or median <= 0:
+        return default
+    return 2.0 ** math.floor(math.log2(median))
+
+
+def _fitting_cell_size(boxes: DataFrame, cell_degrees: float | None) -> float:
+    """Smallest doubling of the starting cell side whose index stays within bounds."""
+    size = cell_degrees or typical_cell_size(boxes)
+    budget = max(MAX_INDEX_ENTRIES, MAX_CELLS_PER_BOX * boxes.count())
+    for _ in range(60):
+        if has_at_most(box_cells(boxes, size), budget):
             return size
         size *= 2
     return size
@@ -75,7 +96,7 @@ def _fitting_cell_size(boxes: DataFrame, cell_degrees: float) -> float:
 class ZoneIndex:
     """Grid index over zone boxes: ``cell -> boxes sorted by rank``."""
 
-    def __init__(self, boxes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES):
+    def __init__(self, boxes: DataFrame, cell_degrees: float | None = None):
         self.boxes = boxes
         self.cell_degrees = _fitting_cell_size(boxes, cell_degrees)
         cells = box_cells(boxes, self.cell_degrees)
@@ -145,7 +166,7 @@ def centroid_zone_matches(centroids: DataFrame, boxes: DataFrame) -> DataFrame:
     return centroids.join(pairs, cond, "left").select("location_id", "zone_id", "priority")
 
 
-def zone_box_conflicts(boxes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+def zone_box_conflicts(boxes: DataFrame, cell_degrees: float | None = None) -> DataFrame:
     """Pairs of boxes whose interiors overlap at the same non-null priority.
 
     Only boxes that share a grid cell are compared, and each pair is emitted

@@ -399,6 +399,15 @@ UNKNOWN_ZONE_RATE_SQL = _over_gold("\nUNION ALL ".join(
 FROM gold""" for side in ("pickup", "dropoff")))
 
 
+IMPLAUSIBLE_SPEED_TRIPS_SQL = _over_gold("""SELECT pickup_datetime, pickup_zone, dropoff_zone, trip_distance_km,
+    trip_duration_min, trip_distance_km / (trip_duration_min / 60.0) AS speed_kmh
+FROM gold WHERE trip_distance_km / (trip_duration_min / 60.0) > 120""")
+
+FARE_PER_KM_BY_ZONE_SQL = _over_gold(f"""SELECT pickup_zone, {TRIPS} AS trips, {TOTAL_FARE} AS total_fare,
+    {_rounded(f"sum({KM_UNITS})", "1000000")} AS total_km,
+    {_rounded(f"sum({CENTS}) * 1000000", f"sum({KM_UNITS}) * 100")} AS fare_per_km
+FROM gold GROUP BY pickup_zone""")
+
 EXPECTED_SQL: dict[str, str] = {
     "adapt_columns": ADAPT_COLUMNS_SQL,
     "coerce_types": COERCE_TYPES_SQL,
@@ -445,4 +454,5 @@ EXPECTED_SQL: dict[str, str] = {
     "payment_share": PAYMENT_SHARE_SQL,
     "zone_box_conflicts": ZONE_BOX_CONFLICTS_SQL,
     "unknown_zone_rate": UNKNOWN_ZONE_RATE_SQL,
+    "fare_per_km_by_zone": FARE_PER_KM_BY_ZONE_SQL,
 }

@@ -223,7 +223,9 @@ def raw_hour_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.row_funnel(flows.yellow_trips(spark, source_dir), flows.bronze(spark, source_dir))
+    return profile.row_funnel(
+        flows.yellow_trips(spark, source_dir), flows.bronze(spark, source_dir), flows.gold(spark, source_dir)
+    )
 
 
 def report_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,6 +377,16 @@ def unknown_zone_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.unknown_zone_rate(flows.gold(spark, source_dir))
 
 
+def implausible_speed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold trips whose average speed is beyond what a taxi can do."""
+    return insights.implausible_speed_trips(flows.gold(spark, source_dir))
+
+
+def fare_per_km_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare earned per kilometre driven, per pickup zone."""
+    return insights.fare_per_km_by_zone(flows.gold(spark, source_dir))
+
+
 # ---------------------------------------------------------------------- zones
 
 def centroid_zone_matches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ the same input writes the same rows.  Row counts come from
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ from tripworks.sources import documents
 from tripworks.sources.layers import read_layer, write_layer
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Where one pipeline keeps its layers, reports and collections."""
@@ -105,12 +109,14 @@ def write_silver(spark: SparkSession, ws: Workspace, legacy: bool = False) -> di
     )
     rows = write_layer(clean.to_silver(typed), ws.silver)["rows"]
     counts = {k: int(v) for k, v in seen.get.items()}
-    return {
+    stats = {
         "bronze": counts["bronze"],
         "rows": rows,
         "removed_null_keys": counts["bronze"] - counts["not_null"],
         "removed_by_filter": counts["not_null"] - rows,
     }
+    log.info("silver %s: %s", ws.silver, stats)
+    return stats
 
 
 def write_quarantine(spark: SparkSession, ws: Workspace, legacy: bool = False) -> int:

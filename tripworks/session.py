@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders made for local sessions that had no shared folder, by context.
+_LOCAL_FOLDERS: dict[int, str] = {}
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC (idempotent)."""
@@ -52,10 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    value = tempfile.mkdtemp(prefix="tripworks-")
-    spark.sparkContext.setCheckpointDir(value)
-    spark.conf.set(CHECKPOINT_CONF, value)
-    return value
+    key = id(spark.sparkContext)
+    if key not in _LOCAL_FOLDERS:
+        folder = tempfile.mkdtemp(prefix="tripworks-")
+        spark.sparkContext.setCheckpointDir(folder)
+        _LOCAL_FOLDERS[key] = folder
+    return _LOCAL_FOLDERS[key]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
