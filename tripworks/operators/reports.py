@@ -98,13 +98,20 @@ class ReportSpec:
     def sort_columns(self) -> list[Column]:
         return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in self.order]
 
-    def finish(self, df: DataFrame) -> DataFrame:
-        """Sort (and cut to the limit) and give the declared types."""
+    def finish(self, df: DataFrame, ordered: bool = True) -> DataFrame:
+        """Sort (and cut to the limit) and give the declared types.
+
+        ``ordered=False`` skips the display sort for callers that only
+        aggregate the rows; a limited report is always sorted, since the
+        sort picks its rows.
+        """
         schema = schemas.REPORTS[self.name]
-        ordered = df.orderBy(*self.sort_columns())
+        out = df
+        if ordered or self.limit is not None:
+            out = out.orderBy(*self.sort_columns())
         if self.limit is not None:
-            ordered = ordered.limit(self.limit)
-        return ordered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            out = out.limit(self.limit)
+        return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 STANDARD_REPORTS: dict[str, ReportSpec] = {
@@ -194,16 +201,16 @@ def report_partials(gold: DataFrame) -> DataFrame:
     return grouped.withColumn("_set", which).drop("_gid")
 
 
-def reports_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
+def reports_from_partials(partials: DataFrame, ordered: bool = True) -> dict[str, DataFrame]:
     """The eight standard reports from :func:`report_partials` output."""
     out = {}
     for name, spec in STANDARD_REPORTS.items():
         rows = partials.filter(F.col("_set") == spec.key)
-        out[name] = spec.finish(rows.select(*final_columns((spec.key,), spec.columns)))
+        out[name] = spec.finish(rows.select(*final_columns((spec.key,), spec.columns)), ordered)
     return out
 
 
-def standard_reports(gold: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+def standard_reports(gold: DataFrame, materialize: bool = False, ordered: bool = True) -> dict[str, DataFrame]:
     """The eight standard reports sharing one aggregation pass.
 
     The shared partial sums are small (one row per key value).  Reports
@@ -214,4 +221,4 @@ def standard_reports(gold: DataFrame, materialize: bool = False) -> dict[str, Da
     partials = report_partials(gold)
     if materialize:
         partials = partials.checkpoint(eager=True)
-    return reports_from_partials(partials)
+    return reports_from_partials(partials, ordered)

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks import schemas
+from tripworks.functions.codes import payment_label_from_text
 from tripworks.operators import clean, conform, insights, profile, reports, sampling, zones
 from tripworks.plans import flows, refresh
 from tripworks.plans.refresh import Workspace
 from tripworks.session import ensure_checkpoint_dir, ensure_utc
 from tripworks.sources import documents
 from tripworks.sources.layers import read_layer, write_layer
-from tripworks.sources.tables import read_source
+from tripworks.sources.tables import read_optional_source, read_source, table_path
+from tripworks.streaming import trips
 
 
 # ---------------------------------------------------------------- conforming
@@ -52,8 +54,6 @@ def trip_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decode_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment label and trip count per distinct raw payment code text."""
-    from tripworks.functions.codes import payment_label_from_text
-
     legacy = flows.legacy_trips(spark, source_dir)
     counted = legacy.groupBy(F.col("payment_type").alias("payment_type_code")).agg(
         F.count(F.lit(1)).alias("trips")
@@ -79,8 +79,6 @@ def lookup_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolve_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips with coordinates from the one source chosen for the whole table."""
-    from tripworks.sources.tables import read_optional_source
-
     trips = flows.yellow_trips(spark, source_dir)
     resolved = conform.resolve_coordinates(trips, read_optional_source(spark, source_dir, "zone_centroids"))
     keep = [c for c in ("PULocationID", "DOLocationID", *conform.COORDINATE_COLUMNS) if c in resolved.columns]
@@ -330,7 +328,7 @@ def longest_duration_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures from four reports sharing one aggregation of gold."""
     ensure_checkpoint_dir(spark)
-    r = reports.standard_reports(flows.gold(spark, source_dir), materialize=True)
+    r = reports.standard_reports(flows.gold(spark, source_dir), materialize=True, ordered=False)
     return insights.overview_kpis(
         r["demand_by_hour"], r["revenue_by_payment_type"], r["avg_duration_by_hour"], r["revenue_by_zone"]
     )
@@ -455,9 +453,6 @@ def _run(query) -> None:
 
 def stream_gold_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw trips into the gold layer, resuming from the saved progress."""
-    from tripworks.sources.tables import table_path
-    from tripworks.streaming import trips
-
     ws = _stream_workspace(spark, source_dir)
     _run(trips.stream_gold(
         spark, table_path(source_dir, "yellow_trips"), table_path(source_dir, "zone_centroids"),
@@ -467,9 +462,6 @@ def stream_gold_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    from tripworks.sources.tables import table_path
-    from tripworks.streaming import trips
-
     ws = _stream_workspace(spark, source_dir)
     result = f"{ws.root}/reports/{name}"
     _run(trips.stream_report(
