@@ -113,3 +113,8 @@ def test_coerce_types(spark):
     assert out["passenger_count"] is None and out["fare_amount"] is None
     assert out["trip_distance_miles"] != out["trip_distance_miles"]
     assert out["payment_type_code"] == "1"
+
+
+def test_project_layer_keeps_order_and_skips_absent(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "c int, a int, b int")
+    assert conform.project_layer(df, ["a", "zz", "c"]).columns == ["a", "c"]

@@ -71,3 +71,13 @@ def test_publish_report_set_statuses(spark, scratch):
 def test_publish_report_set_needs_root(spark, scratch):
     with pytest.raises(FileNotFoundError):
         documents.publish_report_set(spark, f"{scratch}/nowhere", f"{scratch}/c")
+
+
+def test_layer_read_names_missing_columns(spark, scratch):
+    from tripworks.sources.tables import MissingColumnsError
+
+    path = f"{scratch}/partial"
+    write_layer(_hours(spark).drop("avg_fare"), path)
+    with pytest.raises(MissingColumnsError) as err:
+        read_layer(spark, path, schemas.REPORTS["demand_by_hour"], required=True)
+    assert err.value.missing == ["avg_fare"]

@@ -82,14 +82,23 @@ def typical_cell_size(boxes: DataFrame, default: float = DEFAULT_CELL_DEGREES) -
     return 2.0 ** math.floor(math.log2(median))
 
 
+# Cell sizes already fitted in this process, by (session, box plan, start).
+# The cell size only shapes the index, never the zone a point gets.
+_FITTED: dict[tuple[int, int, float | None], float] = {}
+
+
 def _fitting_cell_size(boxes: DataFrame, cell_degrees: float | None) -> float:
     """Smallest doubling of the starting cell side whose index stays within bounds."""
+    key = (id(boxes.sparkSession), boxes.semanticHash(), cell_degrees)
+    if key in _FITTED:
+        return _FITTED[key]
     size = cell_degrees or typical_cell_size(boxes)
     budget = max(MAX_INDEX_ENTRIES, MAX_CELLS_PER_BOX * boxes.count())
     for _ in range(60):
         if has_at_most(box_cells(boxes, size), budget):
-            return size
+            break
         size *= 2
+    _FITTED[key] = size
     return size
 
 

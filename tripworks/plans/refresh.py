@@ -92,7 +92,8 @@ def write_bronze_legacy(spark: SparkSession, source_dir: str, ws: Workspace) ->
 
 
 def read_bronze(spark: SparkSession, ws: Workspace, legacy: bool = False) -> DataFrame:
-    return read_layer(spark, ws.bronze, schemas.BRONZE_TEXT if legacy else schemas.BRONZE)
+    """The bronze layer, typed; missing layer columns are named before any work runs."""
+    return read_layer(spark, ws.bronze, schemas.BRONZE_TEXT if legacy else schemas.BRONZE, required=True)
 
 
 def write_silver(spark: SparkSession, ws: Workspace, legacy: bool = False) -> dict[str, int]:
@@ -126,7 +127,7 @@ def write_quarantine(spark: SparkSession, ws: Workspace, legacy: bool = False) -
 
 
 def read_silver(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return read_layer(spark, ws.silver, schemas.SILVER)
+    return read_layer(spark, ws.silver, schemas.SILVER, required=True)
 
 
 def write_gold(spark: SparkSession, source_dir: str, ws: Workspace) -> int:
@@ -138,7 +139,7 @@ def write_gold(spark: SparkSession, source_dir: str, ws: Workspace) -> int:
 
 
 def read_gold(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return read_layer(spark, ws.gold, schemas.GOLD)
+    return read_layer(spark, ws.gold, schemas.GOLD, required=True)
 
 
 def write_report_set(spark: SparkSession, gold: DataFrame, reports_root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripworks.sources.tables import file_schema, require_columns
+
 
 def write_layer(
     df: DataFrame,
@@ -57,7 +59,17 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a written layer, typed by ``schema`` when given."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+def read_layer(
+    spark: SparkSession, path: str, schema: StructType | None = None, required: bool = False
+) -> DataFrame:
+    """Read a written layer, typed by ``schema`` when given.
+
+    With ``required`` every ``schema`` column must be stored in the layer;
+    missing ones raise :class:`MissingColumnsError` (naming them) before any
+    task runs, instead of reading as nulls.
+    """
+    if schema is None:
+        return spark.read.parquet(path)
+    if required:
+        require_columns(file_schema(spark, path).fieldNames(), schema.fieldNames(), path)
+    return spark.read.schema(schema).parquet(path)
