@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import diff, duckdb_rows, spark_rows
 from tripworks.plans import jobs
-from tripworks.plans.expected_sql import EXPECTED_SQL
+from tripworks.plans.expected_sql import EXPECTED_SQL, EXPECTED_SQL_WITHOUT_TRIP_ID
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
@@ -25,9 +25,11 @@ def test_sql_gives_the_documented_check_values(tiny_dir):
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
-def test_implausible_speeds_match_sql(spark, request, folder):
-    from tripworks.plans.expected_sql import IMPLAUSIBLE_SPEED_TRIPS_SQL
-
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL_WITHOUT_TRIP_ID))
+def test_row_level_job_matches_sql_except_trip_id(spark, request, folder, name):
     source = request.getfixturevalue(folder)
-    got = spark_rows(jobs.implausible_speed_trips(spark, source))
-    assert diff(got, duckdb_rows(source, IMPLAUSIBLE_SPEED_TRIPS_SQL), ignore=("trip_id",)) is None
+    result = getattr(jobs, name)(spark, source)
+    got = spark_rows(result)
+    assert diff(got, duckdb_rows(source, EXPECTED_SQL_WITHOUT_TRIP_ID[name]), ignore=("trip_id",)) is None
+    ids = [r[got[0].index("trip_id")] for r in got[1]]
+    assert len(set(ids)) == len(ids)

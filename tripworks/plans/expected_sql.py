@@ -456,3 +456,64 @@ EXPECTED_SQL: dict[str, str] = {
     "unknown_zone_rate": UNKNOWN_ZONE_RATE_SQL,
     "fare_per_km_by_zone": FARE_PER_KM_BY_ZONE_SQL,
 }
+
+
+# Layers and row-level jobs whose ``trip_id`` numbering is open: the SQL
+# states every other column, and the tests compare all but ``trip_id``.
+_BRONZE_COLUMNS = ("pickup_datetime, dropoff_datetime, pickup_longitude, pickup_latitude, dropoff_longitude, "
+                   "dropoff_latitude, passenger_count, trip_distance_km, fare_amount, payment_type, driver_id")
+
+BRONZE_TRIPS_SQL = f"WITH {BRONZE_CTE}\nSELECT * FROM bronze"
+
+BRONZE_TRIPS_LEGACY_SQL = f"""SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+    pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, passenger_count,
+    {_number('trip_distance')} * 1.60934 AS trip_distance_km, fare_amount,
+    {_label(_number('payment_type'))} AS payment_type, VendorID AS driver_id
+FROM legacy_trips"""
+
+DROP_NULL_KEYS_SQL = f"""WITH {BRONZE_CTE}
+SELECT * FROM bronze
+WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+  AND trip_distance_km IS NOT NULL AND NOT isnan(trip_distance_km)
+  AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)"""
+
+SILVER_TRIPS_SQL = _over_gold("SELECT * FROM silver")
+SILVER_TRIPS_LEGACY_SQL = _over_gold("SELECT * FROM silver", legacy=True)
+GOLD_TRIPS_SQL = _over_gold("SELECT * FROM gold")
+GOLD_TRIPS_LEGACY_SQL = _over_gold("SELECT * FROM gold", legacy=True)
+
+REJECTED_TRIPS_SQL = f"""WITH {BRONZE_CTE},
+checked AS (
+    SELECT bronze.*,
+        TRY_CAST(trunc(passenger_count) AS INTEGER) AS whole_passengers,
+        (epoch(date_trunc('second', dropoff_datetime))
+         - epoch(date_trunc('second', pickup_datetime))) / 60.0 AS duration
+    FROM bronze
+),
+reasoned AS (
+    SELECT {_BRONZE_COLUMNS},
+        CASE
+            WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL
+              OR trip_distance_km IS NULL OR isnan(trip_distance_km)
+              OR fare_amount IS NULL OR isnan(fare_amount) THEN 'missing_key'
+            WHEN NOT (trip_distance_km > 0) THEN 'distance'
+            WHEN NOT (fare_amount > 0) THEN 'fare'
+            WHEN NOT (duration > 0 AND duration <= 180) THEN 'duration'
+            WHEN NOT coalesce(whole_passengers > 0, false) THEN 'passengers'
+        END AS reason
+    FROM checked
+)
+SELECT * FROM reasoned WHERE reason IS NOT NULL"""
+
+EXPECTED_SQL_WITHOUT_TRIP_ID: dict[str, str] = {
+    "bronze_trips": BRONZE_TRIPS_SQL,
+    "bronze_trips_legacy": BRONZE_TRIPS_LEGACY_SQL,
+    "drop_null_keys": DROP_NULL_KEYS_SQL,
+    "silver_trips": SILVER_TRIPS_SQL,
+    "silver_trips_legacy": SILVER_TRIPS_LEGACY_SQL,
+    "gold_trips": GOLD_TRIPS_SQL,
+    "gold_trips_legacy": GOLD_TRIPS_LEGACY_SQL,
+    "stream_gold_trips": GOLD_TRIPS_SQL,
+    "rejected_trips": REJECTED_TRIPS_SQL,
+    "implausible_speed_trips": IMPLAUSIBLE_SPEED_TRIPS_SQL,
+}
