@@ -120,3 +120,15 @@ def test_dimension_csv_reader(spark, scratch):
         f.write("1,Centro,-74.0,-73.9,40.7,40.8,2\n2,Aeropuerto,-73.8,-73.7,40.6,40.7,\n")
     got = scan_dimension_csv(spark, path, schemas.ZONE_BOXES).orderBy("zone_id").collect()
     assert [(r["zone_id"], r["priority"]) for r in got] == [(1, 2), (2, None)]
+
+
+def test_index_entries_counted_without_exploding(spark):
+    boxes = _boxes(spark)
+    for cell in (0.01, 0.05, 0.3):
+        assert zones.index_entries(boxes, cell) == zones.box_cells(boxes, cell).count()
+    huge = spark.createDataFrame([(1, "world", -180.0, 180.0, -90.0, 90.0, 2)], schemas.ZONE_BOXES)
+    assert zones.index_entries(huge, 1e-4) == 3600001 * 1800001
+    index = zones.ZoneIndex(huge)
+    assert zones.index_entries(huge, index.cell_degrees) <= zones.MAX_INDEX_ENTRIES
+    got = _assign(spark, [(10.0, 10.0)], cell=index.cell_degrees, rows=[(1, "world", -180 * 64, 180 * 64, -90 * 64, 90 * 64, 2)])
+    assert got == [("world", 1)]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.geo import box_contains, grid_cell
-from tripworks.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast, has_at_most
+from tripworks.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 UNKNOWN_ZONE = "Desconocida"
 
@@ -95,13 +95,26 @@ def _fitting_cell_size(boxes: DataFrame, cell_degrees: float | None) -> float:
     size = cell_degrees or typical_cell_size(boxes)
     budget = max(MAX_INDEX_ENTRIES, MAX_CELLS_PER_BOX * boxes.count())
     for _ in range(60):
-        if has_at_most(box_cells(boxes, size), budget):
+        if index_entries(boxes, size) <= budget:
             break
         size *= 2
     _FITTED[key] = size
     return size
 
 
+def index_entries(boxes: DataFrame, cell_degrees: float) -> int:
+    """How many (cell, box) rows :func:`box_cells` would make, computed without making them."""
+    def span(lo: str, hi: str) -> Column:
+        a = F.floor(F.col(lo) / F.lit(cell_degrees))
+        b = F.floor(F.col(hi) / F.lit(cell_degrees))
+        return F.when(b >= a, (b - a + 1).cast("double")).otherwise(F.lit(0.0))
+
+    total = boxes.agg(
+        F.sum(span("min_longitude", "max_longitude") * span("min_latitude", "max_latitude")).alias("n")
+    ).first()["n"]
+    return int(total or 0)
+
+
 class ZoneIndex:
     """Grid index over zone boxes: ``cell -> boxes sorted by rank``."""
 
