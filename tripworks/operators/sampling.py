@@ -13,7 +13,7 @@ is the ``k`` rows with the smallest scores:
 3. rows below the boundary are kept by a plain filter, and only the few
    rows in the boundary cell are ordered to take the remainder.
 
-Only histograms of at most 65,536 rows reach the driver.  The same input,
+Only histograms of at most 65,536 rows reach the Spark driver.  The same input,
 fraction and seed always give the same rows.
 """
 

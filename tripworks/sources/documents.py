@@ -2,7 +2,7 @@
 
 A collection is a folder of JSON Lines files, one document per report row
 with one field per column; null values are written as explicit nulls.
-Writing happens on the executors (no rows pass through the driver), and
+Writing happens on the executors (no rows pass through the Spark driver), and
 ``format``/``options`` let a deployment with a document-store connector
 publish to it instead.
 """
