@@ -57,7 +57,7 @@ def _time(text: str) -> str:
     t = f"trim({text})"
     return (
         f"(CASE WHEN regexp_full_match({t}, "
-        f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?') "
+        f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]{{1,9}})?') "
         f"THEN TRY_CAST(replace({t}, 'T', ' ') || '+00' AS TIMESTAMPTZ) END)"
     )
 
