@@ -441,8 +441,13 @@ def ordered_report(spark: SparkSession, source_dir: str, name: str = "revenue_by
 
 # ------------------------------------------------------------------ streaming
 
+# Bumped whenever the streamed output changes shape or rules, so a checkpoint
+# left by an older build is never resumed into a newer one.
+STREAM_LAYOUT = "stream-v3"
+
+
 def _stream_workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    return Workspace.for_sources(spark, source_dir, "stream-v2")
+    return Workspace.for_sources(spark, source_dir, STREAM_LAYOUT)
 
 
 def _run(query) -> None:
