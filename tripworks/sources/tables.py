@@ -106,8 +106,21 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, checked through Spark's file system layer."""
-    fs, hadoop_path = _file_system(spark, path)
+    """Whether a file or folder exists, checked through Spark's file system layer.
+
+    Sessions without JVM access (Spark Connect) fall back to listing the
+    path with a file-listing reader, which fails only for a missing path.
+    """
+    try:
+        fs, hadoop_path = _file_system(spark, path)
+    except Exception:
+        try:
+            spark.read.format("binaryFile").load(path)
+            return True
+        except AnalysisException as err:
+            if _is_missing_path(err):
+                return False
+            raise
     return bool(fs.exists(hadoop_path))
 
 
