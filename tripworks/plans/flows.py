@@ -26,12 +26,17 @@ def legacy_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "legacy_trips")
 
 
+# Dimension columns the zone and coordinate steps need.
+BOX_COLUMNS = ("zone_id", "zone_name", "min_longitude", "max_longitude", "min_latitude", "max_latitude", "priority")
+CENTROID_COLUMNS = ("location_id", "longitude", "latitude")
+
+
 def zone_boxes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, "zone_boxes")
+    return read_source(spark, source_dir, "zone_boxes", required=BOX_COLUMNS)
 
 
 def zone_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, "zone_centroids")
+    return read_source(spark, source_dir, "zone_centroids", required=CENTROID_COLUMNS)
 
 
 # Near-unique raw columns used to spread an under-split input over the cores.
@@ -48,7 +53,7 @@ def bronze(
     they are always imputed.  ``spread_input`` spreads a source with fewer
     splits than cores before conforming (see :func:`layers.spread`).
     """
-    centroids = read_optional_source(spark, source_dir, "zone_centroids") if use_centroids else None
+    centroids = read_optional_source(spark, source_dir, "zone_centroids", CENTROID_COLUMNS) if use_centroids else None
     raw = yellow_trips(spark, source_dir)
     return conform.to_bronze(spread(raw, *SPREAD_KEYS) if spread_input else raw, centroids)
 

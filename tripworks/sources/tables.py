@@ -84,10 +84,12 @@ def read_source(
     return scan_parquet(spark, table_path(source_dir, name), SOURCE_SCHEMAS.get(name), required)
 
 
-def read_optional_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+def read_optional_source(
+    spark: SparkSession, source_dir: str, name: str, required: Iterable[str] = ()
+) -> DataFrame | None:
     """Like :func:`read_source`, but ``None`` when the table does not exist."""
     try:
-        return read_source(spark, source_dir, name)
+        return read_source(spark, source_dir, name, required)
     except AnalysisException as err:
         if _is_missing_path(err):
             return None
