@@ -56,7 +56,7 @@ coords = st.one_of(st.none(), st.integers(-4, 84).map(lambda v: v / 256))
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(coords, coords), min_size=1, max_size=40),
-       st.sampled_from([0.01, 0.02, 0.5, 3.0]))
+       st.sampled_from([0.01, 0.02, 0.5, 3.0, 2.0 ** -6, 2.0 ** -8, 2.0 ** -10, None]))
 def test_grid_index_equals_brute_force(spark, points, cell):
     got = _assign(spark, points, cell)
     want = [_expected(x, y) for x, y in points]
@@ -107,8 +107,8 @@ def test_gold_plan_does_not_shuffle_trips(spark):
 def test_cell_size_follows_box_extent(spark):
     small = spark.createDataFrame([(i, f"z{i}", i * 0.001, i * 0.001 + 0.0008, 0.0, 0.0008, 2) for i in range(20)],
                                   schemas.ZONE_BOXES)
-    assert zones.typical_cell_size(small) == 2.0 ** -11
-    assert zones.typical_cell_size(_boxes(spark)) == 2.0 ** -4  # median extent 5/64
+    assert zones.typical_cell_size(small) == 2.0 ** -15  # median extent 0.0008, sixteen cells a side
+    assert zones.typical_cell_size(_boxes(spark)) == 2.0 ** -8  # median extent 5/64, sixteen cells a side
 
 
 def test_dimension_csv_reader(spark, scratch):
@@ -132,3 +132,11 @@ def test_index_entries_counted_without_exploding(spark):
     assert zones.index_entries(huge, index.cell_degrees) <= zones.MAX_INDEX_ENTRIES
     got = _assign(spark, [(10.0, 10.0)], cell=index.cell_degrees, rows=[(1, "world", -180 * 64, 180 * 64, -90 * 64, 90 * 64, 2)])
     assert got == [("world", 1)]
+
+
+def test_settled_cells_agree_with_per_point_tests(spark):
+    index = zones.ZoneIndex(_boxes(spark), 2.0 ** -9)
+    assert index.table.filter("settled").count() > index.table.filter("NOT settled").count()
+    points = [(x / 512, y / 512) for x in range(-8, 40 * 8, 7) for y in range(-8, 30 * 8, 5)]
+    got = _assign(spark, points, cell=2.0 ** -9)
+    assert [z for _, z in got] == [_expected(x, y) for x, y in points]

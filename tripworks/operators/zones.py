@@ -66,11 +66,18 @@ def box_cells(boxes: DataFrame, cell_degrees: float) -> DataFrame:
     )
 
 
+# A typical box spans about this many cells per side: most of its cells
+# then lie wholly inside it and are settled, leaving per-point tests to the
+# cells along its edges.
+CELLS_PER_BOX_SIDE = 16
+
+
 def typical_cell_size(boxes: DataFrame, default: float = DEFAULT_CELL_DEGREES) -> float:
-    """A power-of-two cell side near the median box extent.
+    """A power-of-two cell side near 1/16 of the median box extent.
 
-    Cells about as large as a typical box keep both the index small and the
-    candidates per cell few, whatever the scale of the boxes.
+    Scaling with the boxes keeps the candidates per cell few and most cells
+    settled, whatever the scale of the boxes; the index budget then coarsens
+    it for very many boxes.
     """
     extent = F.greatest(
         F.col("max_longitude") - F.col("min_longitude"), F.col("max_latitude") - F.col("min_latitude")
@@ -79,7 +86,7 @@ def typical_cell_size(boxes: DataFrame, default: float = DEFAULT_CELL_DEGREES) -
     median = row["m"] if row is not None else None
     if median is None or not math.isfinite(median) or median <= 0:
         return default
-    return 2.0 ** math.floor(math.log2(median))
+    return 2.0 ** math.floor(math.log2(median / CELLS_PER_BOX_SIDE))
 
 
 # Cell sizes already fitted in this process, by (session, box plan, start).
@@ -115,42 +122,90 @@ def index_entries(boxes: DataFrame, cell_degrees: float) -> int:
     return int(total or 0)
 
 
+def _cell_bounds(cell_degrees: float) -> dict[str, Column]:
+    """Edges of the grid cell in columns ``_cx``, ``_cy`` (exact for power-of-two sizes)."""
+    size = F.lit(cell_degrees)
+    return {
+        "lo_x": F.col("_cx") * size, "hi_x": (F.col("_cx") + 1) * size,
+        "lo_y": F.col("_cy") * size, "hi_y": (F.col("_cy") + 1) * size,
+    }
+
+
 class ZoneIndex:
-    """Grid index over zone boxes: ``cell -> boxes sorted by rank``."""
+    """Grid index over zone boxes: ``cell -> boxes sorted by rank``.
+
+    With a power-of-two cell size, cell edges are exact, so a cell whose
+    best-ranked box with points in it covers the whole cell (or that no box
+    reaches into) is *settled*: every point in it gets the same zone, with no
+    per-point test.  Only points in the remaining cells, along box edges,
+    run the candidate filter.
+    """
 
     def __init__(self, boxes: DataFrame, cell_degrees: float | None = None):
         self.boxes = boxes
         self.cell_degrees = _fitting_cell_size(boxes, cell_degrees)
         cells = box_cells(boxes, self.cell_degrees)
         self.pairs = cells
-        self.table = bounded_broadcast(
-            cells.groupBy("cell").agg(F.array_sort(F.collect_list(_ranked_box())).alias("candidates")),
-            DEFAULT_MAX_BROADCAST_ROWS,
-        )
+        grouped = cells.groupBy("cell").agg(F.array_sort(F.collect_list(_ranked_box())).alias("candidates"))
+        exact_edges = math.log2(self.cell_degrees).is_integer()
+        if exact_edges:
+            grouped = _settle(grouped, self.cell_degrees)
+        else:
+            grouped = grouped.withColumns({"settled": F.lit(False), "winner": F.lit(None)})
+        self.table = bounded_broadcast(grouped, DEFAULT_MAX_BROADCAST_ROWS)
 
     def cell_of(self, lon: Column, lat: Column) -> Column:
         return grid_cell(lon, lat, self.cell_degrees)
 
 
+def _settle(grouped: DataFrame, cell_degrees: float) -> DataFrame:
+    """Add ``settled`` and ``winner`` (the zone of every point of a settled cell)."""
+    with_xy = grouped.withColumns({
+        "_cx": F.floor(F.col("cell") / F.lit(1 << 31)),
+        "_cy": F.col("cell") - F.floor(F.col("cell") / F.lit(1 << 31)) * F.lit(1 << 31),
+    })
+    e = _cell_bounds(cell_degrees)
+
+    def reaches(box: Column) -> Column:
+        return ((box["min_longitude"] < e["hi_x"]) & (e["lo_x"] < box["max_longitude"])
+                & (box["min_latitude"] < e["hi_y"]) & (e["lo_y"] < box["max_latitude"]))
+
+    def covers(box: Column) -> Column:
+        return ((box["min_longitude"] <= e["lo_x"]) & (e["hi_x"] <= box["max_longitude"])
+                & (box["min_latitude"] <= e["lo_y"]) & (e["hi_y"] <= box["max_latitude"]))
+
+    first = F.get(F.filter(F.col("candidates"), reaches), 0)
+    return with_xy.withColumns({
+        "settled": first.isNull() | covers(first),
+        "winner": first,
+    }).drop("_cx", "_cy")
+
+
 def assign_zone(
     points: DataFrame, index: ZoneIndex, lon_col: str, lat_col: str, out_col: str
 ) -> DataFrame:
     """Add ``<out_col>`` (zone name or the unknown name) and ``<out_col>_id``.
 
-    Exactly one output row per input row, duplicates included.  The first
-    candidate of the point's cell that contains it is the best-ranked box.
+    Exactly one output row per input row, duplicates included.  Points in a
+    settled cell take its winner; others take the first candidate of their
+    cell that contains them, which is the best-ranked box.
     """
     key, cands = f"_{out_col}_cell", f"_{out_col}_candidates"
+    settled, winner = f"_{out_col}_settled", f"_{out_col}_winner"
     lon, lat = F.col(lon_col), F.col(lat_col)
-    side = index.table.select(F.col("cell").alias(key), F.col("candidates").alias(cands))
+    side = index.table.select(
+        F.col("cell").alias(key), F.col("candidates").alias(cands),
+        F.col("settled").alias(settled), F.col("winner").alias(winner),
+    )
     joined = points.join(side, index.cell_of(lon, lat) == side[key], "left")
-    best = F.get(F.filter(F.col(cands), lambda box: box_contains(box, lon, lat)), 0)
+    tested = F.get(F.filter(F.col(cands), lambda box: box_contains(box, lon, lat)), 0)
+    best = F.when(F.col(settled), F.col(winner)).otherwise(tested)
     return joined.withColumns(
         {
             out_col: F.coalesce(best["zone_name"], F.lit(UNKNOWN_ZONE)),
             f"{out_col}_id": best["zone_id"],
         }
-    ).drop(key, cands)
+    ).drop(key, cands, settled, winner)
 
 
 def assign_trip_zones(trips: DataFrame, boxes: DataFrame, index: ZoneIndex | None = None) -> DataFrame:
