@@ -140,3 +140,12 @@ def test_settled_cells_agree_with_per_point_tests(spark):
     points = [(x / 512, y / 512) for x in range(-8, 40 * 8, 7) for y in range(-8, 30 * 8, 5)]
     got = _assign(spark, points, cell=2.0 ** -9)
     assert [z for _, z in got] == [_expected(x, y) for x, y in points]
+
+
+def test_settled_cells_on_all_sides_of_the_origin(spark):
+    # The test boxes moved so that they straddle both the equator and the meridian.
+    shifted = [(i, n, a - 16, b - 16, c - 12, d - 12, p) for i, n, a, b, c, d, p in BOXES]
+    for cell in (2.0 ** -9, 2.0 ** -7, None):
+        points = [(x / 256, y / 256) for x in range(-40, 40, 3) for y in range(-30, 30, 3)]
+        got = _assign(spark, points, cell=cell, rows=shifted)
+        assert [z for _, z in got] == [_expected(x, y, shifted) for x, y in points]

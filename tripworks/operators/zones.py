@@ -51,7 +51,8 @@ def box_cells(boxes: DataFrame, cell_degrees: float) -> DataFrame:
 
     Cell ranges use the same floor as :func:`grid_cell`, so every point a box
     contains maps to one of that box's cells.  Boxes with a missing edge or
-    with ``min > max`` touch no cell.
+    with ``min > max`` touch no cell.  ``cell_x`` and ``cell_y`` are the
+    cell's column and row; ``cell`` packs them into the join key.
     """
     def cell_range(lo: str, hi: str) -> Column:
         a = F.floor(F.col(lo) / F.lit(cell_degrees))
@@ -59,10 +60,9 @@ def box_cells(boxes: DataFrame, cell_degrees: float) -> DataFrame:
         return F.when(b >= a, F.sequence(a, b))
 
     return (
-        boxes.withColumn("_x", F.explode(cell_range("min_longitude", "max_longitude")))
-        .withColumn("_y", F.explode(cell_range("min_latitude", "max_latitude")))
-        .withColumn("cell", F.col("_x") * F.lit(1 << 31) + F.col("_y"))
-        .drop("_x", "_y")
+        boxes.withColumn("cell_x", F.explode(cell_range("min_longitude", "max_longitude")))
+        .withColumn("cell_y", F.explode(cell_range("min_latitude", "max_latitude")))
+        .withColumn("cell", F.col("cell_x") * F.lit(1 << 31) + F.col("cell_y"))
     )
 
 
@@ -123,11 +123,11 @@ def index_entries(boxes: DataFrame, cell_degrees: float) -> int:
 
 
 def _cell_bounds(cell_degrees: float) -> dict[str, Column]:
-    """Edges of the grid cell in columns ``_cx``, ``_cy`` (exact for power-of-two sizes)."""
+    """Edges of the cell in columns ``cell_x``, ``cell_y`` (exact for power-of-two sizes)."""
     size = F.lit(cell_degrees)
     return {
-        "lo_x": F.col("_cx") * size, "hi_x": (F.col("_cx") + 1) * size,
-        "lo_y": F.col("_cy") * size, "hi_y": (F.col("_cy") + 1) * size,
+        "lo_x": F.col("cell_x") * size, "hi_x": (F.col("cell_x") + 1) * size,
+        "lo_y": F.col("cell_y") * size, "hi_y": (F.col("cell_y") + 1) * size,
     }
 
 
@@ -146,13 +146,15 @@ class ZoneIndex:
         self.cell_degrees = _fitting_cell_size(boxes, cell_degrees)
         cells = box_cells(boxes, self.cell_degrees)
         self.pairs = cells
-        grouped = cells.groupBy("cell").agg(F.array_sort(F.collect_list(_ranked_box())).alias("candidates"))
+        grouped = cells.groupBy("cell", "cell_x", "cell_y").agg(
+            F.array_sort(F.collect_list(_ranked_box())).alias("candidates")
+        )
         exact_edges = math.log2(self.cell_degrees).is_integer()
         if exact_edges:
             grouped = _settle(grouped, self.cell_degrees)
         else:
             grouped = grouped.withColumns({"settled": F.lit(False), "winner": F.lit(None)})
-        self.table = bounded_broadcast(grouped, DEFAULT_MAX_BROADCAST_ROWS)
+        self.table = bounded_broadcast(grouped.drop("cell_x", "cell_y"), DEFAULT_MAX_BROADCAST_ROWS)
 
     def cell_of(self, lon: Column, lat: Column) -> Column:
         return grid_cell(lon, lat, self.cell_degrees)
@@ -160,10 +162,6 @@ class ZoneIndex:
 
 def _settle(grouped: DataFrame, cell_degrees: float) -> DataFrame:
     """Add ``settled`` and ``winner`` (the zone of every point of a settled cell)."""
-    with_xy = grouped.withColumns({
-        "_cx": F.floor(F.col("cell") / F.lit(1 << 31)),
-        "_cy": F.col("cell") - F.floor(F.col("cell") / F.lit(1 << 31)) * F.lit(1 << 31),
-    })
     e = _cell_bounds(cell_degrees)
 
     def reaches(box: Column) -> Column:
@@ -175,10 +173,10 @@ def _settle(grouped: DataFrame, cell_degrees: float) -> DataFrame:
                 & (box["min_latitude"] <= e["lo_y"]) & (e["hi_y"] <= box["max_latitude"]))
 
     first = F.get(F.filter(F.col("candidates"), reaches), 0)
-    return with_xy.withColumns({
+    return grouped.withColumns({
         "settled": first.isNull() | covers(first),
         "winner": first,
-    }).drop("_cx", "_cy")
+    })
 
 
 def assign_zone(
