@@ -31,6 +31,9 @@ DEFAULT_CELL_DEGREES = 0.02
 # whichever is more; the cell size doubles until it fits.
 MAX_INDEX_ENTRIES = 2_000_000
 MAX_CELLS_PER_BOX = 16
+# Smallest cell side (about 10 cm); keeps every cell column and row of a
+# longitude or latitude well inside the packed key's 2^30 range.
+MIN_CELL_DEGREES = 2.0 ** -20
 
 _BOX_FIELDS = ("min_longitude", "max_longitude", "min_latitude", "max_latitude")
 
@@ -99,7 +102,7 @@ def _fitting_cell_size(boxes: DataFrame, cell_degrees: float | None) -> float:
     key = (id(boxes.sparkSession), boxes.semanticHash(), cell_degrees)
     if key in _FITTED:
         return _FITTED[key]
-    size = cell_degrees or typical_cell_size(boxes)
+    size = cell_degrees or max(typical_cell_size(boxes), MIN_CELL_DEGREES)
     budget = max(MAX_INDEX_ENTRIES, MAX_CELLS_PER_BOX * boxes.count())
     for _ in range(60):
         if index_entries(boxes, size) <= budget:
