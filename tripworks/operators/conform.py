@@ -99,10 +99,8 @@ def hash_coordinates(trips: DataFrame) -> DataFrame:
 
 
 def hashed_location_points(trips: DataFrame) -> DataFrame:
-    """One imputed point per distinct pickup or dropoff location ID."""
-    ids = trips.select(F.col("PULocationID").alias("location_id")).union(
-        trips.select(F.col("DOLocationID").alias("location_id"))
-    )
+    """One imputed point per distinct pickup or dropoff location ID (one scan, partial distinct)."""
+    ids = trips.select(F.explode(F.array(F.col("PULocationID"), F.col("DOLocationID"))).alias("location_id"))
     return (
         ids.distinct()
         .withColumns(
