@@ -205,22 +205,27 @@ def sample_raw_trips(
 # ------------------------------------------------------------------ profiling
 
 def outlier_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze trips with a non-positive distance, fare or passenger count (the rows cleaning targets)."""
     return clean.outlier_candidates(flows.bronze(spark, source_dir))
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in the five key bronze columns, in one row; NaN is not counted."""
     return profile.null_counts(flows.bronze(spark, source_dir))
 
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of bronze distance, fare and passengers."""
     return profile.describe_numeric(flows.bronze(spark, source_dir))
 
 
 def raw_hour_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per pickup hour before cleaning, with null pickups as their own row."""
     return profile.raw_hour_histogram(flows.bronze(spark, source_dir))
 
 
 def row_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows entering and leaving each stage: raw, bronze, not-null, silver, gold."""
     return profile.row_funnel(
         flows.yellow_trips(spark, source_dir), flows.bronze(spark, source_dir), flows.gold(spark, source_dir)
     )
@@ -250,78 +255,96 @@ def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trip records held by two or more identical rows, with their copy count."""
     return profile.duplicate_rows(flows.yellow_trips(spark, source_dir))
 
 
 def cast_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per text column of the legacy export: values present and values that do not read."""
     return profile.cast_failures(flows.legacy_trips(spark, source_dir))
 
 
 def unmatched_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location IDs the trips use that have no centroid, with pickup and dropoff counts."""
     return profile.unmatched_locations(flows.yellow_trips(spark, source_dir), flows.zone_centroids(spark, source_dir))
 
 
 def preview_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five bronze rows for a quick look."""
     return profile.preview(flows.bronze(spark, source_dir), 5)
 
 
 def pickup_month_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze trips per pickup month, exposing records dated outside the period."""
     return profile.pickup_month_profile(flows.bronze(spark, source_dir))
 
 
 def approx_trip_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles and upper percentiles of silver duration, distance and fare."""
     return profile.trip_quantiles(flows.silver(spark, source_dir))
 
 
 # -------------------------------------------------------------------- reports
 
 def demand_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and average fare per pickup hour."""
     return reports.demand_by_hour(flows.gold(spark, source_dir))
 
 
 def demand_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and average fare per pickup weekday, with day names and a weekend flag."""
     return reports.demand_by_day(flows.gold(spark, source_dir))
 
 
 def top_zones_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten pickup zones with the most trips, with their total fare."""
     return reports.top_zones_origin(flows.gold(spark, source_dir))
 
 
 def top_zones_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten dropoff zones with the most trips, with their total fare."""
     return reports.top_zones_destination(flows.gold(spark, source_dir))
 
 
 def revenue_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total fare, average fare and trips per pickup zone, by revenue."""
     return reports.revenue_by_zone(flows.gold(spark, source_dir))
 
 
 def avg_duration_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean duration and distance per pickup hour."""
     return reports.avg_duration_by_hour(flows.gold(spark, source_dir))
 
 
 def avg_duration_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean duration and distance per pickup zone, longest first."""
     return reports.avg_duration_by_zone(flows.gold(spark, source_dir))
 
 
 def revenue_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total fare, average fare and trips per payment label."""
     return reports.revenue_by_payment_type(flows.gold(spark, source_dir))
 
 
 # ------------------------------------------------------------------- insights
 
 def peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest pickup hour (earliest on a tie)."""
     return insights.peak_hour(demand_by_hour(spark, source_dir))
 
 
 def busiest_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest weekday (lowest day on a tie)."""
     return insights.busiest_day(demand_by_day(spark, source_dir))
 
 
 def top_revenue_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten pickup zones with the highest total fare."""
     return insights.top_revenue_zones(revenue_by_zone(spark, source_dir))
 
 
 def longest_duration_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten pickup zones with the longest mean trip."""
     return insights.longest_duration_zones(avg_duration_by_zone(spark, source_dir))
 
 
@@ -335,43 +358,53 @@ def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekday_weekend_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips on weekdays against trips on weekends."""
     return insights.weekday_weekend_split(demand_by_day(spark, source_dir))
 
 
 def zone_markers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per pickup zone at its map point, with a marker radius scaled by trips."""
     points = read_source(spark, source_dir, "zone_points")
     return insights.zone_markers(revenue_by_zone(spark, source_dir), points)
 
 
 def payment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each payment label's share of total revenue."""
     return insights.payment_share(revenue_by_payment_type(spark, source_dir))
 
 
 def airport_vs_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips touching an airport zone against all trips: duration, distance and fare."""
     return insights.airport_vs_average(flows.gold(spark, source_dir), flows.zone_boxes(spark, source_dir))
 
 
 def revenue_by_zone_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and fares per pickup zone and weekday."""
     return insights.revenue_by_zone_weekday(flows.gold(spark, source_dir))
 
 
 def od_zone_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, fare and mean duration per pickup-to-dropoff zone pair."""
     return insights.od_zone_matrix(flows.gold(spark, source_dir))
 
 
 def hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and average fare per pickup zone and hour."""
     return insights.hourly_zone_demand(flows.gold(spark, source_dir))
 
 
 def day_hour_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and average fare per weekday and hour."""
     return insights.day_hour_demand(flows.gold(spark, source_dir))
 
 
 def driver_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, revenue, duration and distance per reporting vendor."""
     return insights.driver_summary(flows.gold(spark, source_dir))
 
 
 def unknown_zone_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of gold trips whose pickup or dropoff lies in no zone, per side."""
     return insights.unknown_zone_rate(flows.gold(spark, source_dir))
 
 
@@ -388,14 +421,17 @@ def fare_per_km_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- zones
 
 def centroid_zone_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every zone box containing each location centroid, before ranking."""
     return zones.centroid_zone_matches(flows.zone_centroids(spark, source_dir), flows.zone_boxes(spark, source_dir))
 
 
 def location_zone_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The single zone each location centroid falls in."""
     return zones.location_zone_map(flows.zone_centroids(spark, source_dir), flows.zone_boxes(spark, source_dir))
 
 
 def zone_box_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of boxes overlapping at equal priority, where only the ID tie-break decides."""
     return zones.zone_box_conflicts(flows.zone_boxes(spark, source_dir))
 
 
