@@ -111,3 +111,23 @@ def test_reports_do_not_depend_on_partitioning(spark):
         base = reports.report(gold, name).collect()
         assert reports.report(gold.repartition(7), name).collect() == base, name
         assert reports.report(gold.coalesce(1), name).collect() == base, name
+
+
+def test_overview_from_partials_equals_overview_from_reports(spark):
+    rows = [dict(hour_of_day=h % 5, pickup_zone=f"p{h % 3}", payment_type=("tarjeta", "app")[h % 2],
+                 fare_amount=1.0 + h * 0.37, trip_duration_min=(60 + 7 * h) / 60) for h in range(50)]
+    gold = _gold(spark, rows)
+    r = reports.standard_reports(gold)
+    from_reports = insights.overview_kpis(r["demand_by_hour"], r["revenue_by_payment_type"],
+                                          r["avg_duration_by_hour"], r["revenue_by_zone"]).collect()
+    assert insights.overview_kpis_from_partials(reports.report_partials(gold)).collect() == from_reports
+
+
+def test_fine_first_rollup_equals_grouping_sets(spark):
+    rows = [dict(hour_of_day=h % 24, day_of_week=h % 7, pickup_zone=f"p{h % 5}", dropoff_zone=f"d{h % 4}",
+                 payment_type=("tarjeta", "efectivo", "app")[h % 3], fare_amount=2.5 + h / 100,
+                 trip_duration_min=(90 + h) / 60, trip_distance_km=0.7 * h) for h in range(120)]
+    gold = _gold(spark, rows)
+    direct = sorted(tuple(r) for r in reports.report_partials(gold).collect())
+    rolled = sorted(tuple(r) for r in reports.report_partials(gold, fine_first=True).collect())
+    assert direct == rolled

@@ -55,6 +55,32 @@ def _hundredths(value: Column) -> Column:
     return F.round(value * F.lit(100.0)).cast("long")
 
 
+def _overview(rows: DataFrame, trips_of: Column, revenue_of: Column, duration_of: Column, zone_of: Column) -> DataFrame:
+    """The four headline figures from report rows, in one aggregation.
+
+    ``*_of`` select the rows each figure reads: hourly demand rows for the
+    trip total, payment rows for revenue, hourly duration rows for the mean
+    duration and pickup-zone rows for the zone count.
+    """
+    duration_h = _hundredths(F.col("avg_duration_min"))
+    agg = rows.agg(
+        F.count(F.when(trips_of, 1)).alias("_hours"),
+        F.sum(F.when(trips_of, F.col("trips"))).alias("total_trips"),
+        F.sum(F.when(revenue_of, _hundredths(F.col("total_fare")))).alias("_revenue_h"),
+        F.sum(F.when(duration_of, duration_h)).alias("_duration_h"),
+        F.count(F.when(duration_of, duration_h)).alias("_duration_n"),
+        F.count_distinct(F.when(zone_of, F.col("pickup_zone"))).alias("zones_count"),
+    )
+    return agg.filter(F.col("_hours") > 0).select(
+        F.col("total_trips").cast("long").alias("total_trips"),
+        F.coalesce(F.col("_revenue_h").cast("double") / F.lit(100.0), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(
+            F.col("_duration_h").cast("double") / (F.lit(100.0) * F.col("_duration_n")), F.lit(0.0)
+        ).alias("avg_duration"),
+        F.col("zones_count").cast("long").alias("zones_count"),
+    )
+
+
 def overview_kpis(
     by_hour: DataFrame, by_payment: DataFrame, by_hour_duration: DataFrame, by_zone: DataFrame
 ) -> DataFrame:
@@ -69,35 +95,33 @@ def overview_kpis(
     No row when the hourly demand report is empty; another empty report
     gives 0.  Sums of rounded values are taken exactly in hundredths.
     """
-    tagged = (
-        by_hour.select(F.lit("hour").alias("_kind"), F.col("trips").alias("_n"),
-                       F.lit(None).cast("long").alias("_h"), F.lit(None).cast("string").alias("_zone"))
-        .unionByName(by_payment.select(F.lit("payment").alias("_kind"), F.lit(None).cast("long").alias("_n"),
-                                       _hundredths(F.col("total_fare")).alias("_h"),
-                                       F.lit(None).cast("string").alias("_zone")))
-        .unionByName(by_hour_duration.select(F.lit("duration").alias("_kind"), F.lit(None).cast("long").alias("_n"),
-                                             _hundredths(F.col("avg_duration_min")).alias("_h"),
-                                             F.lit(None).cast("string").alias("_zone")))
-        .unionByName(by_zone.select(F.lit("zone").alias("_kind"), F.lit(None).cast("long").alias("_n"),
-                                    F.lit(None).cast("long").alias("_h"), F.col("pickup_zone").alias("_zone")))
-    )
+    def tagged(df: DataFrame, kind: str) -> DataFrame:
+        cols = {"trips": "long", "total_fare": "double", "avg_duration_min": "double", "pickup_zone": "string"}
+        return df.select(F.lit(kind).alias("_kind"), *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in cols.items()
+        ])
+
+    rows = (tagged(by_hour, "trips").unionByName(tagged(by_payment, "revenue"))
+            .unionByName(tagged(by_hour_duration, "duration")).unionByName(tagged(by_zone, "zone")))
     kind = F.col("_kind")
-    agg = tagged.agg(
-        F.count(F.when(kind == "hour", 1)).alias("_hours"),
-        F.sum(F.when(kind == "hour", F.col("_n"))).alias("total_trips"),
-        F.sum(F.when(kind == "payment", F.col("_h"))).alias("_revenue_h"),
-        F.sum(F.when(kind == "duration", F.col("_h"))).alias("_duration_h"),
-        F.count(F.when(kind == "duration", F.col("_h"))).alias("_duration_n"),
-        F.count_distinct(F.when(kind == "zone", F.col("_zone"))).alias("zones_count"),
-    )
-    return agg.filter(F.col("_hours") > 0).select(
-        F.col("total_trips").cast("long").alias("total_trips"),
-        F.coalesce(F.col("_revenue_h").cast("double") / F.lit(100.0), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(
-            F.col("_duration_h").cast("double") / (F.lit(100.0) * F.col("_duration_n")), F.lit(0.0)
-        ).alias("avg_duration"),
-        F.col("zones_count").cast("long").alias("zones_count"),
+    return _overview(rows, kind == "trips", kind == "revenue", kind == "duration", kind == "zone")
+
+
+def overview_kpis_from_partials(partials: DataFrame) -> DataFrame:
+    """:func:`overview_kpis` over the shared report partial sums, in one plan.
+
+    Each partial row is finished into its report row (the same rounding as
+    the stored reports), and one conditional aggregation reads the hourly,
+    payment and pickup-zone rows, so gold is scanned once.
+    """
+    from tripworks.operators.reports import final_columns
+
+    finished = partials.select(
+        "_set", *final_columns(("pickup_zone",), ("pickup_zone", "trips", "total_fare", "avg_duration_min"))
     )
+    kind = F.col("_set")
+    return _overview(finished, kind == "hour_of_day", kind == "payment_type", kind == "hour_of_day",
+                     kind == "pickup_zone")
 
 
 def weekday_weekend_split(by_day: DataFrame) -> DataFrame:

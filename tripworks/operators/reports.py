@@ -182,20 +182,32 @@ def revenue_by_payment_type(gold: DataFrame) -> DataFrame:
 REPORT_KEYS = ("hour_of_day", "day_of_week", "pickup_zone", "dropoff_zone", "payment_type")
 
 
-def report_partials(gold: DataFrame) -> DataFrame:
-    """All partial sums for every standard report key, in one aggregation.
+def report_partials(gold: DataFrame, keys: tuple[str, ...] = REPORT_KEYS, fine_first: bool = False) -> DataFrame:
+    """All partial sums for every key in ``keys``, in one aggregation.
 
     One row per (key, value) with ``_set`` naming the key.  Grouping sets
     expand each row once per key *before* the partial aggregation inside
     the scan's stage, so only per-task partial sums cross the shuffle.
+
+    With ``fine_first`` the rows are first grouped on all ``keys`` together
+    and the grouping sets roll up that small result instead: each trip is
+    aggregated once rather than once per key.  That suits key sets whose
+    combined cardinality stays small (hours x labels x zones), where every
+    task's partial output is bounded by it.
     """
     every = tuple(_NEEDS)
-    grouped = gold.groupingSets([[k] for k in REPORT_KEYS], *REPORT_KEYS).agg(
-        *partial_aggregates(every), F.grouping_id().alias("_gid")
-    )
-    width = len(REPORT_KEYS)
+    partial = partial_aggregates(every)
+    if fine_first:
+        fine = gold.groupBy(*keys).agg(*partial)
+        names = [c for c in fine.columns if c not in keys]
+        grouped = fine.groupingSets([[k] for k in keys], *keys).agg(
+            *[F.sum(c).alias(c) for c in names], F.grouping_id().alias("_gid")
+        )
+    else:
+        grouped = gold.groupingSets([[k] for k in keys], *keys).agg(*partial, F.grouping_id().alias("_gid"))
+    width = len(keys)
     which = F.lit(None).cast("string")
-    for i, key in enumerate(REPORT_KEYS):
+    for i, key in enumerate(keys):
         gid = (1 << width) - 1 - (1 << (width - 1 - i))
         which = F.when(F.col("_gid") == gid, F.lit(key)).otherwise(which)
     return grouped.withColumn("_set", which).drop("_gid")

@@ -22,7 +22,7 @@ from tripworks.functions.codes import payment_label_from_text
 from tripworks.operators import clean, conform, insights, profile, reports, sampling, zones
 from tripworks.plans import flows, refresh
 from tripworks.plans.refresh import Workspace
-from tripworks.session import ensure_checkpoint_dir, ensure_utc
+from tripworks.session import ensure_utc
 from tripworks.sources import documents
 from tripworks.sources.layers import read_layer, write_layer
 from tripworks.sources.tables import read_optional_source, read_source, table_path
@@ -349,12 +349,11 @@ def longest_duration_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Headline figures from four reports sharing one aggregation of gold."""
-    ensure_checkpoint_dir(spark)
-    r = reports.standard_reports(flows.gold(spark, source_dir), materialize=True, ordered=False)
-    return insights.overview_kpis(
-        r["demand_by_hour"], r["revenue_by_payment_type"], r["avg_duration_by_hour"], r["revenue_by_zone"]
+    """Headline figures from the hourly, payment and zone reports, in one pass over gold."""
+    partials = reports.report_partials(
+        flows.gold(spark, source_dir), ("hour_of_day", "payment_type", "pickup_zone"), fine_first=True
     )
+    return insights.overview_kpis_from_partials(partials)
 
 
 def weekday_weekend_split(spark: SparkSession, source_dir: str) -> DataFrame:
