@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from tripworks import schemas
 from tripworks.operators import insights, reports
@@ -128,6 +129,6 @@ def test_fine_first_rollup_equals_grouping_sets(spark):
                  payment_type=("tarjeta", "efectivo", "app")[h % 3], fare_amount=2.5 + h / 100,
                  trip_duration_min=(90 + h) / 60, trip_distance_km=0.7 * h) for h in range(120)]
     gold = _gold(spark, rows)
-    direct = sorted(tuple(r) for r in reports.report_partials(gold).collect())
-    rolled = sorted(tuple(r) for r in reports.report_partials(gold, fine_first=True).collect())
-    assert direct == rolled
+    direct = Counter(tuple(r) for r in reports.report_partials(gold).collect())
+    rolled = Counter(tuple(r) for r in reports.report_partials(gold, fine_first=True).collect())
+    assert direct == rolled and sum(direct.values()) == 24 + 7 + 5 + 4 + 3
