@@ -100,34 +100,35 @@ def drop_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ written layers
 
-def _ws(spark: SparkSession, source_dir: str, legacy: bool = False) -> Workspace:
-    return Workspace.for_sources(spark, source_dir, "legacy" if legacy else "yellow")
+def _ws(spark: SparkSession, source_dir: str, job: str, legacy: bool = False) -> Workspace:
+    """The job's own workspace, so jobs run side by side never replace each other's layers."""
+    return Workspace.for_sources(spark, source_dir, f"{job}-legacy" if legacy else job)
 
 
 def bronze_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the bronze layer from location-ID trips and centroids; return it."""
-    ws = _ws(spark, source_dir)
+    ws = _ws(spark, source_dir, "bronze_trips")
     refresh.write_bronze(spark, source_dir, ws)
     return refresh.read_bronze(spark, ws)
 
 
 def bronze_trips_hashed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write bronze with coordinates imputed from location IDs (no centroid table)."""
-    ws = Workspace.for_sources(spark, source_dir, "hashed")
+    ws = _ws(spark, source_dir, "bronze_trips_hashed")
     refresh.write_bronze(spark, source_dir, ws, use_centroids=False)
     return refresh.read_bronze(spark, ws)
 
 
 def bronze_trips_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the text-typed bronze layer from legacy coordinate trips; return it."""
-    ws = _ws(spark, source_dir, legacy=True)
+    ws = _ws(spark, source_dir, "bronze_trips_legacy", legacy=True)
     refresh.write_bronze_legacy(spark, source_dir, ws)
     return refresh.read_bronze(spark, ws, legacy=True)
 
 
 def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write bronze, then clean it into the silver layer; return silver."""
-    ws = _ws(spark, source_dir)
+    ws = _ws(spark, source_dir, "silver_trips")
     refresh.write_bronze(spark, source_dir, ws)
     refresh.write_silver(spark, ws)
     return refresh.read_silver(spark, ws)
@@ -135,7 +136,7 @@ def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_trips_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write legacy bronze, then type and clean it into silver; return silver."""
-    ws = _ws(spark, source_dir, legacy=True)
+    ws = _ws(spark, source_dir, "silver_trips_legacy", legacy=True)
     refresh.write_bronze_legacy(spark, source_dir, ws)
     refresh.write_silver(spark, ws, legacy=True)
     return refresh.read_silver(spark, ws)
@@ -143,7 +144,7 @@ def silver_trips_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write bronze, silver and gold; return the gold layer."""
-    ws = _ws(spark, source_dir)
+    ws = _ws(spark, source_dir, "gold_trips")
     refresh.write_bronze(spark, source_dir, ws)
     refresh.write_silver(spark, ws)
     refresh.write_gold(spark, source_dir, ws)
@@ -152,15 +153,15 @@ def gold_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_trips_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the legacy layers through gold, zoning the recorded GPS points."""
-    ws = _ws(spark, source_dir, legacy=True)
+    ws = _ws(spark, source_dir, "gold_trips_legacy", legacy=True)
     refresh.write_bronze_legacy(spark, source_dir, ws)
     refresh.write_silver(spark, ws, legacy=True)
     refresh.write_gold(spark, source_dir, ws)
     return refresh.read_gold(spark, ws)
 
 
-def _stored_reports(spark: SparkSession, source_dir: str) -> tuple[Workspace, DataFrame]:
-    ws = _ws(spark, source_dir)
+def _stored_reports(spark: SparkSession, source_dir: str, job: str) -> tuple[Workspace, DataFrame]:
+    ws = _ws(spark, source_dir, job)
     refresh.write_bronze(spark, source_dir, ws)
     refresh.write_silver(spark, ws)
     refresh.write_gold(spark, source_dir, ws)
@@ -170,12 +171,12 @@ def _stored_reports(spark: SparkSession, source_dir: str) -> tuple[Workspace, Da
 
 def report_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the layers and the eight reports; one row per stored report."""
-    return _stored_reports(spark, source_dir)[1]
+    return _stored_reports(spark, source_dir, "report_set")[1]
 
 
 def publish_report_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the reports, then publish each as a collection; status per report."""
-    ws, _ = _stored_reports(spark, source_dir)
+    ws, _ = _stored_reports(spark, source_dir, "publish_report_set")
     return documents.publish_report_set(spark, ws.reports, ws.collections)
 
 
@@ -196,7 +197,7 @@ def sample_raw_trips(
     """Write an exact-size repeatable sample of the raw trips as a new raw table."""
     ensure_utc(spark)
     raw = read_source(spark, source_dir, "yellow_trips")
-    ws = _ws(spark, source_dir)
+    ws = _ws(spark, source_dir, "sample_raw_trips")
     path = f"{ws.samples}/yellow_trips_f{fraction}_s{seed}"
     write_layer(sampling.exact_sample(raw, fraction, seed), path)
     return read_layer(spark, path, schemas.YELLOW_TRIPS)
@@ -233,7 +234,7 @@ def row_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and columns of each stored report (the report set is written first)."""
-    ws, _ = _stored_reports(spark, source_dir)
+    ws, _ = _stored_reports(spark, source_dir, "report_shapes")
     frames = []
     for name in schemas.REPORT_NAMES:
         stored = spark.read.parquet(f"{ws.reports}/{name}")
@@ -248,7 +249,7 @@ def report_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every bronze row cleaning removes, with its reason, beside silver."""
-    ws = _ws(spark, source_dir)
+    ws = _ws(spark, source_dir, "rejected_trips")
     refresh.write_bronze(spark, source_dir, ws)
     refresh.write_quarantine(spark, ws)
     return read_layer(spark, ws.quarantine)
@@ -440,21 +441,21 @@ def publish_documents(
     spark: SparkSession, source_dir: str, report_name: str = "revenue_by_zone", collection: str | None = None
 ) -> DataFrame:
     """Store the reports, then replace one collection with one stored report."""
-    ws, _ = _stored_reports(spark, source_dir)
+    ws, _ = _stored_reports(spark, source_dir, "publish_documents")
     stored = spark.read.parquet(f"{ws.reports}/{report_name}")
     return documents.publish_documents(stored, ws.collections, collection or report_name)
 
 
 def read_report_documents(spark: SparkSession, source_dir: str, name: str = "demand_by_hour") -> DataFrame:
     """Publish one report as a collection and read the collection back typed."""
-    ws, _ = _stored_reports(spark, source_dir)
+    ws, _ = _stored_reports(spark, source_dir, "read_report_documents")
     documents.publish_documents(spark.read.parquet(f"{ws.reports}/{name}"), ws.collections, name)
     return documents.read_report_documents(spark, ws.collections, name)
 
 
 def load_report(spark: SparkSession, source_dir: str, name: str = "demand_by_day") -> DataFrame:
     """A report from its stored table, or from its collection when the table is missing."""
-    ws, _ = _stored_reports(spark, source_dir)
+    ws, _ = _stored_reports(spark, source_dir, "load_report")
     return documents.load_report(spark, ws.reports, ws.collections, name)
 
 
@@ -464,7 +465,7 @@ def ordered_report(spark: SparkSession, source_dir: str, name: str = "revenue_by
     The window has no partition key, but a report holds one row per hour,
     day, zone or payment label, so it is bounded by a dimension.
     """
-    ws, _ = _stored_reports(spark, source_dir)
+    ws, _ = _stored_reports(spark, source_dir, "ordered_report")
     stored = documents.load_report(spark, ws.reports, ws.collections, name)
     spec = reports.STANDARD_REPORTS[name]
     position = F.row_number().over(Window.orderBy(*spec.sort_columns())).cast("int")
