@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripworks import schemas
 from tripworks.sources import documents
@@ -81,3 +82,20 @@ def test_layer_read_names_missing_columns(spark, scratch):
     with pytest.raises(MissingColumnsError) as err:
         read_layer(spark, path, schemas.REPORTS["demand_by_hour"], required=True)
     assert err.value.missing == ["avg_fare"]
+
+
+def test_clear_when_empty_replaces_with_nothing(spark, scratch):
+    documents.publish_documents(_hours(spark), scratch, "c")
+    got = documents.publish_documents(_hours(spark, []), scratch, "c", clear_when_empty=True).first()
+    assert got["documents"] == 0
+    assert documents.read_documents(spark, scratch, "c", schemas.REPORTS["demand_by_hour"]).count() == 0
+
+
+def test_partitioned_layer_round_trip(spark, scratch):
+    path = f"{scratch}/by_hour"
+    stats = write_layer(_hours(spark), path, partition_by=("hour_of_day",),
+                        metrics={"fare_rows": F.count("avg_fare")})
+    assert stats == {"rows": 2, "fare_rows": 1}
+    back = spark.read.parquet(path)
+    assert sorted(r["hour_of_day"] for r in back.collect()) == [0, 1]
+    assert back.filter("hour_of_day = 1").count() == 1
