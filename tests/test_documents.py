@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def test_write_layer_replaces_and_counts(spark, scratch):
 def test_publish_round_trip_keeps_nulls(spark, scratch):
     got = documents.publish_documents(_hours(spark), scratch, "demand_by_hour").first()
     assert tuple(got) == ("demand_by_hour", 2)
-    lines = "".join(open(p).read() for p in __import__("glob").glob(f"{scratch}/demand_by_hour/*.json"))
+    lines = "".join(open(p).read() for p in glob.glob(f"{scratch}/demand_by_hour/*.json"))
     assert '"avg_fare":null' in lines
     back = documents.read_report_documents(spark, scratch, "demand_by_hour")
     assert back.schema.simpleString() == schemas.REPORTS["demand_by_hour"].simpleString()
