@@ -127,6 +127,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing plain file (not a folder)."""
-    fs, hadoop_path = _file_system(spark, path)
+    """Whether ``path`` is an existing plain file (not a folder).
+
+    Without JVM access the path is listed instead: a plain file lists as
+    exactly itself.
+    """
+    try:
+        fs, hadoop_path = _file_system(spark, path)
+    except Exception:
+        if not path_exists(spark, path):
+            return False
+        listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+        return len(listed) == 1 and listed[0]["path"].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isFile())
