@@ -27,3 +27,21 @@ def test_centroid_table_is_used_when_present(spark, tiny_dir):
     unmatched = bronze.filter(F.col("pickup_longitude").isNull()).count()
     ids = flows.yellow_trips(spark, tiny_dir).filter(F.col("PULocationID") >= 264).count()
     assert unmatched == ids
+
+
+def test_absent_source_column_is_skipped_then_named(spark, tiny_dir, scratch):
+    import pytest
+
+    from tripworks.operators import conform
+    from tripworks.sources.tables import MissingColumnsError, read_source
+
+    folder = f"{scratch}/partial"
+    spark.read.parquet(f"{tiny_dir}/yellow_trips.parquet").drop("payment_type", "tip_amount").write.parquet(
+        f"{folder}/yellow_trips.parquet")
+    raw = read_source(spark, folder, "yellow_trips")
+    assert "payment_type" not in raw.columns and "tip_amount" not in raw.columns
+    adapted = conform.adapt_columns(raw)
+    assert "payment_type_code" not in adapted.columns and adapted.count() == raw.count()
+    with pytest.raises(MissingColumnsError) as err:
+        conform.to_bronze(raw, None)
+    assert err.value.missing == ["payment_type_code"]
