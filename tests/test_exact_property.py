@@ -43,3 +43,21 @@ def test_half_cent_ties_round_away_from_zero(spark):
     df = spark.createDataFrame([(1, 200), (3, 200), (-1, 200), (-3, 200), (5, 1000)], "n long, d long")
     got = [r[0] for r in df.select(exact.rounded_ratio(F.col("n"), F.col("d"))).collect()]
     assert got == [0.01, 0.02, -0.01, -0.02, 0.01]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=9_999_999), min_size=1, max_size=60))
+def test_mean_km_keeps_all_digits_of_converted_miles(spark, hundredths):
+    km = [Decimal(m) / 100 * Decimal("1.60934") for m in hundredths]
+    df = spark.createDataFrame([(float(k),) for k in km], "km double").repartition(3)
+    got = df.agg(exact.mean_km(F.sum(exact.distance_units(F.col("km"))), F.count("km"))).first()[0]
+    assert got == _half_away(sum(km) / len(km))
+
+
+def test_junk_and_huge_totals_do_not_stop_a_sum(spark):
+    # Made-up distances: one that rounds down only if every digit counts, and junk.
+    df = spark.createDataFrame([(215.5549996,), (float("inf"),), (1e300,), (float("nan"),)], "km double")
+    units = exact.distance_units(F.col("km"))
+    assert df.agg(exact.mean_km(F.sum(units), F.count(units))).first()[0] == 215.55
+    fares = spark.createDataFrame([(6e17,)] * 3, "fare double")
+    assert fares.agg(exact.money(F.sum(exact.cents(F.col("fare"))))).first()[0] == 1.8e18

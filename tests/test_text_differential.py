@@ -18,6 +18,7 @@ EDGES = [
     "-2147483648", "-0", "0.0e0", "2016-06-14 14:56:58", "2016-06-14T14:56:58.123456", "2016-06-14 14:56:58.",
     "2016-13-01 00:00:00", "2016-02-29 00:00:00", "2015-02-29 00:00:00", "2016-06-14 24:00:00",
     "2016-06-14 23:60:00", "9999-12-31 23:59:59", " 2016-06-14 14:56:58 ", "06/29/2016 01:02",
+    "12.5\n", "1\n", "2016-06-14 14:56:58\n", "2016-06-14 14:56:58.1234567891",
 ]
 
 

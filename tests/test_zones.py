@@ -36,7 +36,7 @@ def _expected(lon, lat, rows=BOXES):
     return min(hits)[2] if hits else None
 
 
-def _assign(spark, points, cell=zones.DEFAULT_CELL_DEGREES, rows=BOXES):
+def _assign(spark, points, cell=None, rows=BOXES):
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(points)], "pid int, lon double, lat double")
     index = zones.ZoneIndex(_boxes(spark, rows), cell)
     out = zones.assign_zone(df, index, "lon", "lat", "zone").orderBy("pid").collect()
@@ -56,7 +56,7 @@ coords = st.one_of(st.none(), st.integers(-4, 84).map(lambda v: v / 256))
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(coords, coords), min_size=1, max_size=40),
-       st.sampled_from([0.01, 0.02, 0.5, 3.0, 2.0 ** -6, 2.0 ** -8, 2.0 ** -10, None]))
+       st.sampled_from([0.5, 4.0, 2.0 ** -6, 2.0 ** -8, 2.0 ** -10, None]))
 def test_grid_index_equals_brute_force(spark, points, cell):
     got = _assign(spark, points, cell)
     want = [_expected(x, y) for x, y in points]
@@ -104,11 +104,30 @@ def test_gold_plan_does_not_shuffle_trips(spark):
     assert "SortMergeJoin" not in plan and "NestedLoop" not in plan
 
 
-def test_cell_size_follows_box_extent(spark):
-    small = spark.createDataFrame([(i, f"z{i}", i * 0.001, i * 0.001 + 0.0008, 0.0, 0.0008, 2) for i in range(20)],
-                                  schemas.ZONE_BOXES)
-    assert zones.typical_cell_size(small) == 2.0 ** -15  # median extent 0.0008, sixteen cells a side
-    assert zones.typical_cell_size(_boxes(spark)) == 2.0 ** -8  # median extent 5/64, sixteen cells a side
+def test_one_large_box_leaves_the_small_ones_on_their_fine_grid(spark):
+    small = [(i, f"z{i}", i % 60 * 0.064, i % 60 * 0.064 + 0.05, i // 60 * 0.064, i // 60 * 0.064 + 0.05, 2)
+             for i in range(3000)]
+    large = (9999, "region", -75.0 * 32, 75.0 * 32, -75.0 * 32, 75.0 * 32, 3)
+    before = zones.ZoneIndex(_boxes(spark, small))
+    after = zones.ZoneIndex(_boxes(spark, [*small, large]))
+    assert [g.side for g in before.grids] == [g.side for g in after.grids][:-1]
+    assert max(r.n for g in after.grids for r in g.table.select(F.size("candidates").alias("n")).distinct().collect()) <= 9
+    got = _assign(spark, [(0.001 / 64, 0.001 / 64), (0.055 / 64, 0.01 / 64)], rows=[*small, large])
+    assert got == [("z0", 0), ("region", 9999)]
+    points = spark.range(9).select((F.col("id") / 10).alias("lon"), (F.col("id") / 9).alias("lat"))
+    plan = zones.assign_zone(points, after, "lon", "lat", "z")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_far_and_infinite_points_lie_in_no_zone(spark):
+    far = [(-1e17, 0.0), (float("-inf"), 0.0), (0.0, float("inf")), (float("nan"), 0.0), (1e300, -1e300)]
+    assert _assign(spark, far) == [(zones.UNKNOWN_ZONE, None)] * len(far)
+
+
+def test_conflicts_between_boxes_of_different_size(spark):
+    rows = [(1, "a", 0.0, 640.0, 0.0, 640.0, 2), (2, "b", 63.0, 65.0, 63.0, 65.0, 2), (3, "c", 700.0, 701.0, 0.0, 1.0, 2)]
+    got = [(r.zone_id_a, r.zone_id_b) for r in zones.zone_box_conflicts(_boxes(spark, rows)).collect()]
+    assert got == [(1, 2)]
 
 
 def test_dimension_csv_reader(spark, scratch):
@@ -122,21 +141,9 @@ def test_dimension_csv_reader(spark, scratch):
     assert [(r["zone_id"], r["priority"]) for r in got] == [(1, 2), (2, None)]
 
 
-def test_index_entries_counted_without_exploding(spark):
-    boxes = _boxes(spark)
-    for cell in (0.01, 0.05, 0.3):
-        assert zones.index_entries(boxes, cell) == zones.box_cells(boxes, cell).count()
-    huge = spark.createDataFrame([(1, "world", -180.0, 180.0, -90.0, 90.0, 2)], schemas.ZONE_BOXES)
-    assert zones.index_entries(huge, 1e-4) == 3600001 * 1800001
-    index = zones.ZoneIndex(huge)
-    assert zones.index_entries(huge, index.cell_degrees) <= zones.MAX_INDEX_ENTRIES
-    got = _assign(spark, [(10.0, 10.0)], cell=index.cell_degrees, rows=[(1, "world", -180 * 64, 180 * 64, -90 * 64, 90 * 64, 2)])
-    assert got == [("world", 1)]
-
-
 def test_settled_cells_agree_with_per_point_tests(spark):
     index = zones.ZoneIndex(_boxes(spark), 2.0 ** -9)
-    assert index.table.filter("settled").count() > index.table.filter("NOT settled").count()
+    assert index.grids[0].table.filter("settled").count() > index.grids[0].table.filter("NOT settled").count()
     points = [(x / 512, y / 512) for x in range(-8, 40 * 8, 7) for y in range(-8, 30 * 8, 5)]
     got = _assign(spark, points, cell=2.0 ** -9)
     assert [z for _, z in got] == [_expected(x, y) for x, y in points]

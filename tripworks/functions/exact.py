@@ -7,10 +7,11 @@ integers instead:
 
 * fares as whole cents,
 * durations as whole seconds,
-* distances in millionths of a kilometre.
+* distances in billionths of a kilometre, which holds every digit of a distance
+  converted from miles.
 
-Long sums raise on overflow under ANSI mode rather than wrapping.  Each group's
-mean is then rounded once, with integer arithmetic on ``decimal(38,0)``.
+Sums are decimals of 38 digits, so they do not overflow.  A value that is not
+finite, or has more than 28 digits in its unit, is left out.  Each group's mean is then rounded once, with integer arithmetic on ``decimal(38,0)``.
 """
 
 from __future__ import annotations
@@ -18,22 +19,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DISTANCE_UNITS_PER_KM = 1_000_000
+DISTANCE_UNITS_PER_KM = 1_000_000_000
+
+
+def _units(value: Column) -> Column:
+    return F.round(value).try_cast("decimal(28,0)")
 
 
 def cents(amount: Column) -> Column:
     """A money amount in whole cents (amounts are whole cents already)."""
-    return F.round(amount * F.lit(100.0)).cast("long")
+    return _units(amount * F.lit(100.0))
 
 
 def whole_seconds(minutes: Column) -> Column:
     """A duration given in minutes (whole seconds / 60) back as whole seconds."""
-    return F.round(minutes * F.lit(60.0)).cast("long")
+    return _units(minutes * F.lit(60.0))
 
 
 def distance_units(km: Column) -> Column:
-    """A distance in millionths of a kilometre."""
-    return F.round(km * F.lit(float(DISTANCE_UNITS_PER_KM))).cast("long")
+    """A distance in billionths of a kilometre."""
+    return _units(km * F.lit(float(DISTANCE_UNITS_PER_KM)))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int = 2) -> Column:
@@ -61,14 +66,14 @@ def money(total_cents: Column) -> Column:
 
 def mean_money(total_cents: Column, count: Column) -> Column:
     """Mean amount rounded to the cent."""
-    return rounded_ratio(total_cents, count * F.lit(100))
+    return rounded_ratio(total_cents, count.cast("decimal(20,0)") * F.lit(100))
 
 
 def mean_minutes(total_seconds: Column, count: Column) -> Column:
     """Mean duration in minutes, rounded to two decimals."""
-    return rounded_ratio(total_seconds, count * F.lit(60))
+    return rounded_ratio(total_seconds, count.cast("decimal(20,0)") * F.lit(60))
 
 
 def mean_km(total_units: Column, count: Column) -> Column:
     """Mean distance in km, rounded to two decimals."""
-    return rounded_ratio(total_units, count * F.lit(DISTANCE_UNITS_PER_KM))
+    return rounded_ratio(total_units, count.cast("decimal(20,0)") * F.lit(DISTANCE_UNITS_PER_KM))

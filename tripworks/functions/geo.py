@@ -47,19 +47,13 @@ def box_contains(box: Column, lon: Column, lat: Column) -> Column:
 
 
 def grid_cell(lon: Column, lat: Column, cell_degrees: float) -> Column:
-    """Grid cell key of a point; null when either coordinate is null or not finite.
+    """Grid cell key of a point; null when either coordinate is null, not finite or far off the map.
 
     Cells are ``cell_degrees`` squares; the key packs the column and row into
     one long so it can be used as an equi-join key.
     """
-    x = F.floor(lon / F.lit(cell_degrees))
-    y = F.floor(lat / F.lit(cell_degrees))
-    finite = (
-        lon.isNotNull()
-        & lat.isNotNull()
-        & ~F.isnan(lon)
-        & ~F.isnan(lat)
-        & (F.abs(x) < F.lit(1 << 30))
-        & (F.abs(y) < F.lit(1 << 30))
-    )
-    return F.when(finite, x * F.lit(1 << 31) + y)
+    # Compared before any rounding: far, infinite and NaN values are out of range.
+    limit = F.lit(cell_degrees * (1 << 30))
+    near = (F.abs(lon) < limit) & (F.abs(lat) < limit)
+    x, y = F.floor(lon / F.lit(cell_degrees)), F.floor(lat / F.lit(cell_degrees))
+    return F.when(near, x * F.lit(1 << 31) + y)

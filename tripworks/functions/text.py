@@ -10,7 +10,7 @@ everything else into null instead of guessing:
 * whole numbers: an optionally signed run of digits within int range;
   ``1.0`` is null;
 * times: ``yyyy-MM-dd HH:mm:ss``, or with ``T`` between date and time,
-  optionally with a fraction of a second, read as UTC; impossible dates such
+  optionally with a fraction of a second, cut to microseconds, read as UTC; impossible dates such
   as ``0000-00-00 00:00:00`` are null.
 
 Text is trimmed of surrounding spaces first.
@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
 
 
 def _trimmed(text: Column | str) -> Column:
@@ -52,6 +52,7 @@ def read_whole_number(text: Column | str) -> Column:
 def read_time(text: Column | str) -> Column:
     """Text as a UTC timestamp, or null unless it has the ISO-like layout."""
     t = _trimmed(text)
+    to_micros = F.regexp_replace(t, r"(\.[0-9]{6})[0-9]+\z", "$1")
     return F.when(
-        t.rlike(TIME_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp")
+        t.rlike(TIME_PATTERN), F.concat(to_micros, F.lit("Z")).try_cast("timestamp")
     ).otherwise(F.lit(None).cast("timestamp"))

@@ -255,7 +255,7 @@ def fare_per_km_by_zone(gold: DataFrame) -> DataFrame:
     """Total fare over total distance per pickup zone, with the totals.
 
     ``fare_per_km`` is the exact cent total over the exact distance total
-    (millionths of a km), rounded half away from zero to 2 decimals.
+    (billionths of a km), rounded half away from zero to 2 decimals.
     """
     totals = gold.groupBy("pickup_zone").agg(
         F.count(F.lit(1)).alias("trips"),

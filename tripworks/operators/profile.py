@@ -99,10 +99,6 @@ def row_funnel(raw: DataFrame, bronze: DataFrame, gold: DataFrame) -> DataFrame:
     return combined.select(_rows_of(rows).alias("r")).select("r.*")
 
 
-# Hash groups holding at least two rows, above which the pre-pass is skipped.
-MAX_DUPLICATE_CANDIDATES = 2_000_000
-
-
 def _canonical(df: DataFrame, name: str) -> Column:
     """Column value as grouping sees it: -0.0 as 0.0 (NaN is already canonical)."""
     col = F.col(name)
@@ -118,27 +114,18 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 
     Grouping on every column would shuffle whole rows.  Instead a first pass
     groups a 64-bit hash of the row, so only hashes cross the shuffle; rows
-    whose hash occurs twice or more are then picked out with a broadcast
-    semi-join and grouped exactly.  When the candidate set is too large to
-    broadcast, the rows are grouped directly.
+    whose hash occurs twice or more are then picked out and grouped exactly.
     """
-    cols = raw.columns
-    exact_groups = lambda df: (
-        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
-    )
-    row_hash = F.xxhash64(*[_canonical(raw, c) for c in cols])
-    candidates = (
+    row_hash = F.xxhash64(*[_canonical(raw, c) for c in raw.columns])
+    repeated = (
         raw.select(row_hash.alias("_row_hash"))
         .groupBy("_row_hash")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") >= 2)
         .select("_row_hash")
     )
-    if candidates.limit(MAX_DUPLICATE_CANDIDATES + 1).count() > MAX_DUPLICATE_CANDIDATES:
-        return exact_groups(raw)
-    marked = raw.withColumn("_row_hash", row_hash)
-    picked = marked.join(F.broadcast(candidates), "_row_hash", "left_semi").drop("_row_hash")
-    return exact_groups(picked)
+    picked = raw.withColumn("_row_hash", row_hash).join(repeated, "_row_hash", "left_semi")
+    return picked.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 
 # Legacy text columns and the reader that defines "readable" for each.

@@ -29,11 +29,11 @@ from tripworks.functions import codes, exact
 _PARTIALS: dict[str, Callable[[], Column]] = {
     "trips": lambda: F.count(F.lit(1)),
     "_fare_cents": lambda: F.sum(exact.cents(F.col("fare_amount"))),
-    "_fare_n": lambda: F.count("fare_amount"),
+    "_fare_n": lambda: F.count(exact.cents(F.col("fare_amount"))),
     "_seconds": lambda: F.sum(exact.whole_seconds(F.col("trip_duration_min"))),
     "_seconds_n": lambda: F.count("trip_duration_min"),
     "_km_units": lambda: F.sum(exact.distance_units(F.col("trip_distance_km"))),
-    "_km_n": lambda: F.count("trip_distance_km"),
+    "_km_n": lambda: F.count(exact.distance_units(F.col("trip_distance_km"))),
 }
 
 # Final measures from the partial sums.

@@ -39,7 +39,7 @@ def sample_size(n: int, fraction: float) -> int:
 
 
 def _with_score(df: DataFrame, seed: int, row_key: list[Column] | None) -> DataFrame:
-    key = row_key or [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    key = row_key or [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     keyed = df.select("*", *[k.alias(f"_sample_key{i}") for i, k in enumerate(key)])
     score = F.xxhash64(F.lit(seed), *[F.col(f"_sample_key{i}") for i in range(len(key))])
     # Buckets follow the unsigned order of the score.  Rows sharing both
@@ -71,7 +71,7 @@ def exact_sample(
 ) -> DataFrame:
     """Exactly ``sample_size(n, fraction)`` distinct rows of ``df``.
 
-    ``row_key`` identifies rows; by default it is the source file and row
+    ``row_key`` identifies rows; by default it is the source file's name and row
     index of a file scan, so ``df`` should come straight from a reader.
     """
     columns = df.columns

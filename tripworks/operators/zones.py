@@ -6,34 +6,32 @@ after every number), then the lowest ``zone_id``.  A point in no box, or with
 a null coordinate, gets the unknown zone name and a null ID.
 
 Instead of a nested-loop range join followed by a per-trip window (one full
-shuffle of the trips), the boxes are indexed on a regular grid: each cell
-holds the boxes that touch it, pre-sorted by rank.  A trip looks up its
-cell with an equi-join against the (small, broadcast) index and keeps the
-first candidate that contains it.  The trips are never shuffled, and the
+shuffle of the trips), the boxes are indexed on regular grids, one per box
+size: each cell holds the boxes that touch it, pre-sorted by rank.  A trip
+looks up its cells with equi-joins against the (small, broadcast) index and
+keeps the best candidate that contains it.  The trips are never shuffled, and the
 work per trip is bounded by the boxes in one cell, not by all boxes.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.geo import box_contains, grid_cell
-from tripworks.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
+from tripworks.operators.broadcast import bounded_broadcast
 
 UNKNOWN_ZONE = "Desconocida"
 
-# Side of a grid cell in degrees when the boxes give no better hint.
-DEFAULT_CELL_DEGREES = 0.02
-# The index may hold this many (cell, box) entries, or this many per box,
-# whichever is more; the cell size doubles until it fits.
-MAX_INDEX_ENTRIES = 2_000_000
-MAX_CELLS_PER_BOX = 16
-# Smallest cell side (about 10 cm); keeps every cell column and row of a
-# longitude or latitude well inside the packed key's 2^30 range.
-MIN_CELL_DEGREES = 2.0 ** -20
+# Cell sides of the grids, in degrees.  Powers of two have exact cell edges.
+GRID_SIDES = tuple(8.0**n for n in range(-6, 3))
+# A box is indexed on the finest grid that cuts its longer side into this many
+# cells at most.  Large boxes therefore never coarsen the grid of small ones.
+CELLS_PER_BOX_SIDE = 16
 
 _BOX_FIELDS = ("min_longitude", "max_longitude", "min_latitude", "max_latitude")
 
@@ -69,60 +67,20 @@ def box_cells(boxes: DataFrame, cell_degrees: float) -> DataFrame:
     )
 
 
-# A typical box spans about this many cells per side: most of its cells
-# then lie wholly inside it and are settled, leaving per-point tests to the
-# cells along its edges.
-CELLS_PER_BOX_SIDE = 16
-
-
-def typical_cell_size(boxes: DataFrame, default: float = DEFAULT_CELL_DEGREES) -> float:
-    """A power-of-two cell side near 1/16 of the median box extent.
-
-    Scaling with the boxes keeps the candidates per cell few and most cells
-    settled, whatever the scale of the boxes; the index budget then coarsens
-    it for very many boxes.
-    """
+def grid_side() -> Column:
+    """Cell side of the grid that suits a box."""
     extent = F.greatest(
         F.col("max_longitude") - F.col("min_longitude"), F.col("max_latitude") - F.col("min_latitude")
     )
-    row = boxes.agg(F.percentile_approx(extent, 0.5).alias("m")).first()
-    median = row["m"] if row is not None else None
-    if median is None or not math.isfinite(median) or median <= 0:
-        return default
-    return 2.0 ** math.floor(math.log2(median / CELLS_PER_BOX_SIDE))
-
-
-# Cell sizes already fitted in this process, by (session, box plan, start).
-# The cell size only shapes the index, never the zone a point gets.
-_FITTED: dict[tuple[int, int, float | None], float] = {}
-
-
-def _fitting_cell_size(boxes: DataFrame, cell_degrees: float | None) -> float:
-    """Smallest doubling of the starting cell side whose index stays within bounds."""
-    key = (id(boxes.sparkSession), boxes.semanticHash(), cell_degrees)
-    if key in _FITTED:
-        return _FITTED[key]
-    size = cell_degrees or max(typical_cell_size(boxes), MIN_CELL_DEGREES)
-    budget = max(MAX_INDEX_ENTRIES, MAX_CELLS_PER_BOX * boxes.count())
-    for _ in range(60):
-        if index_entries(boxes, size) <= budget:
-            break
-        size *= 2
-    _FITTED[key] = size
-    return size
-
-
-def index_entries(boxes: DataFrame, cell_degrees: float) -> int:
-    """How many (cell, box) rows :func:`box_cells` would make, computed without making them."""
-    def span(lo: str, hi: str) -> Column:
-        a = F.floor(F.col(lo) / F.lit(cell_degrees))
-        b = F.floor(F.col(hi) / F.lit(cell_degrees))
-        return F.when(b >= a, (b - a + 1).cast("double")).otherwise(F.lit(0.0))
+    side = F.lit(GRID_SIDES[-1])
+    for finer in reversed(GRID_SIDES[:-1]):
+        side = F.when(extent <= F.lit(finer * CELLS_PER_BOX_SIDE), F.lit(finer)).otherwise(side)
+    return side
+
 
-    total = boxes.agg(
-        F.sum(span("min_longitude", "max_longitude") * span("min_latitude", "max_latitude")).alias("n")
-    ).first()["n"]
-    return int(total or 0)
+def used_sides(boxes: DataFrame) -> list[float]:
+    """The grids that a table of boxes needs, finest first; there are nine at most."""
+    return sorted(row.side for row in boxes.select(grid_side().alias("side")).distinct().collect())
 
 
 def _cell_bounds(cell_degrees: float) -> dict[str, Column]:
@@ -134,33 +92,43 @@ def _cell_bounds(cell_degrees: float) -> dict[str, Column]:
     }
 
 
+class Grid(NamedTuple):
+    """Boxes of similar size by grid cell: ``cell -> boxes sorted by rank``."""
+
+    side: float
+    table: DataFrame
+
+
 class ZoneIndex:
-    """Grid index over zone boxes: ``cell -> boxes sorted by rank``.
+    """Zone boxes on one grid per box size.
+
+    Cell edges are exact, so a cell whose best-ranked box with points in it covers
+    the whole cell (or that no box reaches into) is *settled*: every point in it
+    gets the same zone, with no per-point test.  Only points in the remaining
+    cells, along box edges, run the candidate filter.
 
-    With a power-of-two cell size, cell edges are exact, so a cell whose
-    best-ranked box with points in it covers the whole cell (or that no box
-    reaches into) is *settled*: every point in it gets the same zone, with no
-    per-point test.  Only points in the remaining cells, along box edges,
-    run the candidate filter.
+    With ``cell_degrees``, a power of two, all boxes share one grid of that side.
     """
 
     def __init__(self, boxes: DataFrame, cell_degrees: float | None = None):
-        self.boxes = boxes
-        self.cell_degrees = _fitting_cell_size(boxes, cell_degrees)
-        cells = box_cells(boxes, self.cell_degrees)
-        self.pairs = cells
-        grouped = cells.groupBy("cell", "cell_x", "cell_y").agg(
-            F.array_sort(F.collect_list(_ranked_box())).alias("candidates")
-        )
-        exact_edges = math.log2(self.cell_degrees).is_integer()
-        if exact_edges:
-            grouped = _settle(grouped, self.cell_degrees)
+        if cell_degrees:
+            self.grids = [_grid(boxes, cell_degrees)]
         else:
-            grouped = grouped.withColumns({"settled": F.lit(False), "winner": F.lit(None)})
-        self.table = bounded_broadcast(grouped.drop("cell_x", "cell_y"), DEFAULT_MAX_BROADCAST_ROWS)
+            sides = used_sides(boxes) or [GRID_SIDES[0]]
+            self.grids = [_grid(boxes.where(grid_side() == side), side) for side in sides]
+
 
-    def cell_of(self, lon: Column, lat: Column) -> Column:
-        return grid_cell(lon, lat, self.cell_degrees)
+def _grid(boxes: DataFrame, side: float) -> Grid:
+    # Grouped by the join key alone, so that Spark can leave out a join whose
+    # zone nobody reads.
+    grouped = box_cells(boxes, side).groupBy("cell").agg(
+        F.min("cell_x").alias("cell_x"),
+        F.min("cell_y").alias("cell_y"),
+        F.array_sort(F.collect_list(_ranked_box())).alias("candidates"),
+    )
+    if not math.log2(side).is_integer():
+        raise ValueError(f"the cell side must be a power of two, not {side}")
+    return Grid(side, bounded_broadcast(_settle(grouped, side).drop("cell_x", "cell_y")))
 
 
 def _settle(grouped: DataFrame, cell_degrees: float) -> DataFrame:
@@ -187,26 +155,23 @@ def assign_zone(
 ) -> DataFrame:
     """Add ``<out_col>`` (zone name or the unknown name) and ``<out_col>_id``.
 
-    Exactly one output row per input row, duplicates included.  Points in a
-    settled cell take its winner; others take the first candidate of their
-    cell that contains them, which is the best-ranked box.
+    Exactly one output row per input row, duplicates included.  On each grid,
+    points in a settled cell take its winner; others take the first candidate of
+    their cell that contains them.  The best-ranked of these is the zone.
     """
-    key, cands = f"_{out_col}_cell", f"_{out_col}_candidates"
-    settled, winner = f"_{out_col}_settled", f"_{out_col}_winner"
     lon, lat = F.col(lon_col), F.col(lat_col)
-    side = index.table.select(
-        F.col("cell").alias(key), F.col("candidates").alias(cands),
-        F.col("settled").alias(settled), F.col("winner").alias(winner),
-    )
-    joined = points.join(side, index.cell_of(lon, lat) == side[key], "left")
-    tested = F.get(F.filter(F.col(cands), lambda box: box_contains(box, lon, lat)), 0)
-    best = F.when(F.col(settled), F.col(winner)).otherwise(tested)
-    return joined.withColumns(
-        {
-            out_col: F.coalesce(best["zone_name"], F.lit(UNKNOWN_ZONE)),
-            f"{out_col}_id": best["zone_id"],
-        }
-    ).drop(key, cands, settled, winner)
+    added, best = [], []
+    for number, grid in enumerate(index.grids):
+        side = grid.table.select(*[F.col(c).alias(f"_{out_col}_{c}_{number}") for c in grid.table.columns])
+        cell, candidates, settled, winner = (F.col(c) for c in side.columns)
+        points = points.join(side, grid_cell(lon, lat, grid.side) == cell, "left")
+        tested = F.get(F.filter(candidates, lambda box: box_contains(box, lon, lat)), 0)
+        best.append(F.when(settled, winner).otherwise(tested))
+        added += side.columns
+    zone = F.least(*best) if len(best) > 1 else best[0]
+    return points.withColumns(
+        {out_col: F.coalesce(zone["zone_name"], F.lit(UNKNOWN_ZONE)), f"{out_col}_id": zone["zone_id"]}
+    ).drop(*added)
 
 
 def assign_trip_zones(trips: DataFrame, boxes: DataFrame, index: ZoneIndex | None = None) -> DataFrame:
@@ -216,11 +181,6 @@ def assign_trip_zones(trips: DataFrame, boxes: DataFrame, index: ZoneIndex | Non
     return assign_zone(out, idx, "dropoff_longitude", "dropoff_latitude", "dropoff_zone")
 
 
-def fill_unknown_zone(zone_name: Column) -> Column:
-    """A missing zone name reads as the unknown zone."""
-    return F.coalesce(zone_name, F.lit(UNKNOWN_ZONE))
-
-
 def location_zone_map(centroids: DataFrame, boxes: DataFrame) -> DataFrame:
     """The single zone each location centroid falls in."""
     zoned = assign_zone(centroids, ZoneIndex(boxes), "longitude", "latitude", "zone")
@@ -230,51 +190,50 @@ def location_zone_map(centroids: DataFrame, boxes: DataFrame) -> DataFrame:
 def centroid_zone_matches(centroids: DataFrame, boxes: DataFrame) -> DataFrame:
     """Every box containing each centroid, before ranking; a centroid in no box
     gives one row with null ``zone_id`` and ``priority``."""
-    index = ZoneIndex(boxes)
-    pairs = bounded_broadcast(
-        index.pairs.select(
-            F.col("cell").alias("_cell"),
-            F.col("zone_id"),
-            F.col("priority"),
-            F.struct(*[F.col(c) for c in _BOX_FIELDS]).alias("_box"),
-        )
-    )
     lon, lat = F.col("longitude"), F.col("latitude")
-    cond = (index.cell_of(lon, lat) == pairs["_cell"]) & box_contains(pairs["_box"], lon, lat)
-    return centroids.join(pairs, cond, "left").select("location_id", "zone_id", "priority")
+    found = []
+    for number, grid in enumerate(ZoneIndex(boxes).grids):
+        side = grid.table.select(F.col("cell").alias(f"_cell_{number}"), F.col("candidates").alias(f"_candidates_{number}"))
+        centroids = centroids.join(side, grid_cell(lon, lat, grid.side) == F.col(f"_cell_{number}"), "left")
+        inside = F.filter(F.col(f"_candidates_{number}"), lambda box: box_contains(box, lon, lat))
+        found.append(F.coalesce(inside, F.array()))
+    matches = centroids.select("location_id", F.explode_outer(F.concat(*found)).alias("box"))
+    return matches.select("location_id", "box.zone_id", "box.priority")
 
 
-def zone_box_conflicts(boxes: DataFrame, cell_degrees: float | None = None) -> DataFrame:
+def zone_box_conflicts(boxes: DataFrame) -> DataFrame:
     """Pairs of boxes whose interiors overlap at the same non-null priority.
 
-    Only boxes that share a grid cell are compared, and each pair is emitted
-    once: in the cell holding the lower-left corner of the overlap.
+    Each box is compared, on its own grid, with the boxes of its size and the
+    smaller ones in its cells.  A pair is emitted once: in the cell holding the
+    lower-left corner of the overlap.
     """
-    size = _fitting_cell_size(boxes, cell_degrees)
-    cells = box_cells(boxes.filter(F.col("priority").isNotNull()), size).select(
-        "cell", "zone_id", "priority", *_BOX_FIELDS
-    )
-    a = bounded_broadcast(cells).alias("a")
-    b = cells.alias("b")
-
-    def col(side: str, name: str) -> Column:
-        return F.col(f"{side}.{name}")
+    ranked = boxes.where(F.col("priority").isNotNull()).withColumn("side", grid_side())
+    keep = ["cell", "side", "zone_id", "priority", *_BOX_FIELDS]
+    parts = []
+    for side in used_sides(boxes):
+        own = box_cells(ranked.where(F.col("side") == side), side).select(*keep)
+        others = box_cells(ranked.where(F.col("side") <= side), side).select(*keep)
+        parts.append(_overlaps(bounded_broadcast(own).alias("a"), others.alias("b"), side))
+    if not parts:
+        return _overlaps(*(box_cells(ranked, 1.0).select(*keep).alias(name) for name in "ab"), 1.0)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _overlaps(a: DataFrame, b: DataFrame, side: float) -> DataFrame:
+    def col(name: str, column: str) -> Column:
+        return F.col(f"{name}.{column}")
 
     lo_x = F.greatest(col("a", "min_longitude"), col("b", "min_longitude"))
     hi_x = F.least(col("a", "max_longitude"), col("b", "max_longitude"))
     lo_y = F.greatest(col("a", "min_latitude"), col("b", "min_latitude"))
     hi_y = F.least(col("a", "max_latitude"), col("b", "max_latitude"))
-    joined = a.join(
-        b,
-        (col("a", "cell") == col("b", "cell"))
-        & (col("a", "priority") == col("b", "priority"))
-        & (col("a", "zone_id") < col("b", "zone_id")),
-    )
-    return joined.filter(
-        (lo_x < hi_x) & (lo_y < hi_y) & (col("a", "cell") == grid_cell(lo_x, lo_y, size))
-    ).select(
-        col("a", "zone_id").alias("zone_id_a"),
-        col("b", "zone_id").alias("zone_id_b"),
+    once = (col("b", "side") < col("a", "side")) | (col("a", "zone_id") < col("b", "zone_id"))
+    same = (col("a", "cell") == col("b", "cell")) & (col("a", "priority") == col("b", "priority"))
+    overlap = (lo_x < hi_x) & (lo_y < hi_y) & (col("a", "cell") == grid_cell(lo_x, lo_y, side))
+    return a.join(b, same & once).where(overlap).select(
+        F.least(col("a", "zone_id"), col("b", "zone_id")).alias("zone_id_a"),
+        F.greatest(col("a", "zone_id"), col("b", "zone_id")).alias("zone_id_b"),
         col("a", "priority").alias("priority"),
         ((hi_x - lo_x) * (hi_y - lo_y)).alias("overlap_area"),
     )

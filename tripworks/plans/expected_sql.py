@@ -30,13 +30,13 @@ def _rounded(num: str, den: str) -> str:
 
 CENTS = "CAST(round(fare_amount * 100) AS BIGINT)"
 SECONDS = "CAST(round(trip_duration_min * 60) AS BIGINT)"
-KM_UNITS = "CAST(round(trip_distance_km * 1000000) AS BIGINT)"
+KM_UNITS = "CAST(round(trip_distance_km * 1000000000) AS HUGEINT)"
 
 TRIPS = "CAST(count(*) AS BIGINT)"
 TOTAL_FARE = f"CAST(sum({CENTS}) AS DOUBLE) / 100"
 AVG_FARE = _rounded(f"sum({CENTS})", "100 * count(fare_amount)")
 AVG_DURATION = _rounded(f"sum({SECONDS})", "60 * count(trip_duration_min)")
-AVG_DISTANCE = _rounded(f"sum({KM_UNITS})", "1000000 * count(trip_distance_km)")
+AVG_DISTANCE = _rounded(f"sum({KM_UNITS})", "1000000000 * count(trip_distance_km)")
 
 
 def _number(text: str) -> str:
@@ -57,8 +57,8 @@ def _time(text: str) -> str:
     t = f"trim({text})"
     return (
         f"(CASE WHEN regexp_full_match({t}, "
-        f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]{{1,9}})?') "
-        f"THEN TRY_CAST(replace({t}, 'T', ' ') || '+00' AS TIMESTAMPTZ) END)"
+        f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?') "
+        f"THEN TRY_CAST(regexp_replace(replace({t}, 'T', ' '), '(\\.[0-9]{{6}})[0-9]+', '\\1') || '+00' AS TIMESTAMPTZ) END)"
     )
 
 
@@ -404,8 +404,8 @@ IMPLAUSIBLE_SPEED_TRIPS_SQL = _over_gold("""SELECT pickup_datetime, pickup_zone,
 FROM gold WHERE trip_distance_km / (trip_duration_min / 60.0) > 120""")
 
 FARE_PER_KM_BY_ZONE_SQL = _over_gold(f"""SELECT pickup_zone, {TRIPS} AS trips, {TOTAL_FARE} AS total_fare,
-    {_rounded(f"sum({KM_UNITS})", "1000000")} AS total_km,
-    {_rounded(f"sum({CENTS}) * 1000000", f"sum({KM_UNITS}) * 100")} AS fare_per_km
+    {_rounded(f"sum({KM_UNITS})", "1000000000")} AS total_km,
+    {_rounded(f"sum({CENTS}) * 1000000000", f"sum({KM_UNITS}) * 100")} AS fare_per_km
 FROM gold GROUP BY pickup_zone""")
 
 EXPECTED_SQL: dict[str, str] = {

@@ -162,15 +162,12 @@ def gold_trips_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_reports(spark: SparkSession, source_dir: str, job: str) -> tuple[Workspace, DataFrame]:
     ws = _ws(spark, source_dir, job)
-    refresh.write_bronze(spark, source_dir, ws)
-    refresh.write_silver(spark, ws)
-    refresh.write_gold(spark, source_dir, ws)
-    stored = refresh.write_report_set(spark, refresh.read_gold(spark, ws), ws.reports)
+    stored = refresh.write_report_set(spark, flows.gold(spark, source_dir), ws.reports)
     return ws, stored
 
 
 def report_set(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the layers and the eight reports; one row per stored report."""
+    """Store the eight reports, straight from the raw trips; one row per stored report."""
     return _stored_reports(spark, source_dir, "report_set")[1]
 
 

@@ -80,7 +80,8 @@ def work_root(spark: SparkSession, source_dir: str, name: str = "work") -> str:
     Distinct source folders get distinct output folders, so runs over
     different inputs never replace each other's layers.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    source = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tripworks/{name}-{tag}"
 
 

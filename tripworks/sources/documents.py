@@ -36,20 +36,22 @@ def publish_documents(
     collection: str,
     fmt: str = DEFAULT_FORMAT,
     clear_when_empty: bool = False,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Replace ``collection`` with one document per report row; return its count.
 
     An empty report writes nothing and leaves an existing collection as it
     was (returning 0) unless ``clear_when_empty`` is set.  The count is read
-    back from the stored collection after writing.
+    back from the stored collection after writing.  ``options`` go to the
+    connector, for writing and for reading back.
     """
     spark = report.sparkSession
     path = collection_path(root, collection)
     if report.isEmpty() and not clear_when_empty:
         documents = 0
     else:
-        report.write.mode("overwrite").format(fmt).options(**_write_options(fmt)).save(path)
-        documents = read_documents(spark, root, collection, report.schema, fmt).count()
+        report.write.mode("overwrite").format(fmt).options(**_write_options(fmt) | (options or {})).save(path)
+        documents = read_documents(spark, root, collection, report.schema, fmt, options).count()
     return spark.createDataFrame(
         [(collection, documents)],
         StructType([StructField("collection", StringType()), StructField("documents", LongType())]),
@@ -57,12 +59,17 @@ def publish_documents(
 
 
 def read_documents(
-    spark: SparkSession, root: str, collection: str, schema: StructType, fmt: str = DEFAULT_FORMAT
+    spark: SparkSession,
+    root: str,
+    collection: str,
+    schema: StructType,
+    fmt: str = DEFAULT_FORMAT,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A collection as a typed table; a missing collection gives no rows."""
     path = collection_path(root, collection)
     try:
-        return spark.read.schema(schema).format(fmt).load(path)
+        return spark.read.schema(schema).format(fmt).options(**options or {}).load(path)
     except AnalysisException as err:
         if _is_missing_path(err):
             return spark.createDataFrame([], schema)
@@ -103,6 +110,7 @@ def publish_report_set(
     collections_root: str,
     names: list[str] | None = None,
     fmt: str = DEFAULT_FORMAT,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish each stored report as the collection of the same name.
 
@@ -118,7 +126,7 @@ def publish_report_set(
         table = collection_path(reports_root, name)
         if not path_exists(spark, table):
             return name, "skipped_missing", 0
-        stored = publish_documents(spark.read.parquet(table), collections_root, name, fmt).first()
+        stored = publish_documents(spark.read.parquet(table), collections_root, name, fmt, options=options).first()
         documents = int(stored["documents"])
         # Only an empty report stores no documents; publishing left it untouched.
         return name, ("published" if documents > 0 else "skipped_empty"), documents

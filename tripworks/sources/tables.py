@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripworks import schemas
@@ -58,6 +59,9 @@ def scan_parquet(
 ) -> DataFrame:
     """Read a Parquet table, typing known columns by ``schema``.
 
+    A column stored with another type, such as a wider integer, is cast to the
+    declared one; values outside its range become null.
+
     Columns the file has but ``schema`` does not name keep their file types;
     columns ``schema`` names but the file lacks are left out rather than
     filled with nulls.  ``required`` columns that are absent raise
@@ -67,14 +71,14 @@ def scan_parquet(
     require_columns(stored.fieldNames(), required, path)
     if schema is None:
         return spark.read.parquet(path)
-    declared = {f.name: f for f in schema.fields}
-    merged = StructType(
-        [
-            StructField(f.name, declared[f.name].dataType, True) if f.name in declared else f
-            for f in stored.fields
-        ]
-    )
-    return spark.read.schema(merged).parquet(path)
+    declared = {f.name: f.dataType for f in schema.fields}
+    columns = [
+        F.col(f"`{f.name}`").try_cast(declared[f.name]).alias(f.name)
+        if declared.get(f.name, f.dataType) != f.dataType
+        else F.col(f"`{f.name}`")
+        for f in stored.fields
+    ]
+    return spark.read.parquet(path).select(*columns)
 
 
 def read_source(
