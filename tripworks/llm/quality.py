@@ -29,9 +29,9 @@ class Band(NamedTuple):
 
 
 #: Below 200 bytes the frame's overhead hides incompressible text.
-BANDS = (Band(0, 0.0, 3.0), Band(200, 1.02, 3.5), Band(1_000, 1.15, 4.5), Band(5_000, 1.25, 6.0))
+BANDS = (Band(0, 0.0, 3.0), Band(200, 1.02, 3.5), Band(1_000, 1.4, 4.5), Band(5_000, 1.5, 6.0))
 CHUNK_BYTES = 4096
-CHUNK_BAND = Band(CHUNK_BYTES, 1.15, 5.0)
+CHUNK_BAND = Band(CHUNK_BYTES, 1.4, 5.0)
 #: A document fails if more than this share of its whole chunks is out of band.
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
