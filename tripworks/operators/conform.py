@@ -58,16 +58,20 @@ def project_layer(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def centroid_points(centroids: DataFrame) -> DataFrame:
-    """``location_id, longitude, latitude`` of the centroid table, broadcast when small."""
-    return bounded_broadcast(centroids.select("location_id", "longitude", "latitude"))
+    """``location_id, longitude, latitude`` of the centroid table, broadcast when small.
+
+    Grouped by ID, so that Spark can leave out a join whose coordinates nobody
+    reads.  Of several points for one ID, the smallest counts.
+    """
+    points = centroids.groupBy("location_id").agg(F.min(F.struct("longitude", "latitude")).alias("point"))
+    return bounded_broadcast(points.select("location_id", "point.longitude", "point.latitude"))
 
 
 def lookup_centroids(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add the four coordinates from the centroid of each trip's location IDs.
 
     Two left equi-joins against the broadcast centroid table; an ID without a
-    centroid keeps its row with null coordinates.  The centroid table must
-    hold each ``location_id`` once.
+    centroid keeps its row with null coordinates.
     """
     points = centroid_points(centroids)
     out = trips

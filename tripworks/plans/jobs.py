@@ -187,6 +187,12 @@ def full_refresh_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.full_refresh_legacy(spark, source_dir)
 
 
+def zone_assignment_large_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup and dropoff zones of legacy trips from thousands of overlapping boxes."""
+    boxes = read_source(spark, source_dir, "fine_zones", required=flows.BOX_COLUMNS)
+    return zones.assign_trip_zones(flows.silver_legacy(spark, source_dir), boxes)
+
+
 def sample_raw_trips(
     spark: SparkSession, source_dir: str, fraction: float = sampling.DEFAULT_FRACTION,
     seed: int = sampling.DEFAULT_SEED,
