@@ -8,6 +8,7 @@ lower-casing touches A-Z alone, so no step depends on a locale.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -151,9 +152,24 @@ class HashTable:
             self.keys[at[placed]] = keys[left[placed]]
             left, at = left[~placed], (at[~placed] + 1) & (len(self.slots) - 1)
 
-    def _home(self, keys: np.ndarray) -> np.ndarray:
+    def _home(self, keys: np.ndarray, more_bits: int = 0) -> np.ndarray:
         spread = keys * np.uint64(0xD6E8FEB86659FD93)
-        return (spread >> np.uint64(64 - self.size_bits)).astype(np.int64)
+        return (spread >> np.uint64(64 - self.size_bits - more_bits)).view(np.int64)
+
+    @cached_property
+    def _marks(self) -> np.ndarray:
+        marks = np.zeros(8 << self.size_bits, bool)
+        marks[self._home(self.keys[self.slots >= 0], 3)] = True
+        return marks
+
+    def held(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``keys`` the table's keys stand, and the position of each.
+
+        Faster than :meth:`find` where most keys are unknown.
+        """
+        at = np.flatnonzero(self._marks[self._home(keys, 3)])
+        found = self.find(keys[at])
+        return at[found >= 0], found[found >= 0]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The position of each key, or -1."""

@@ -32,7 +32,10 @@ SMOOTHING = 1.0
 MIN_SIGNIFICANCE = 4.0
 REGULARISATION = 0.001
 
-_BLOCK_BYTES = 4 << 20
+#: Text counted at once.  Framed texts have two bytes or more, so the number of a
+#: text within its block takes one bit less than the block's size.
+_BLOCK_BYTES = 1 << 22
+_ROW_BITS = 21
 
 
 class Model(NamedTuple):
@@ -47,24 +50,33 @@ def _framed(text: Column) -> Column:
     return texts.utf8(F.concat(F.lit(" "), F.coalesce(text.cast("string"), F.lit("")), F.lit(" ")))
 
 
-def _runs(block: texts.Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(position, n-gram) of the n-grams that lie within a text, size by size."""
-    lowered = texts.lower(block.data)
-    for size in GRAM_BYTES:
-        inside = np.ones(len(lowered), bool)
-        inside[texts.crossing(block.offsets, size)] = False
-        yield np.flatnonzero(inside), texts.grams(lowered, size)[inside]
+def _gram_ids(lowered: np.ndarray, size: int) -> np.ndarray:
+    """A 43-bit hash of the n-gram at each position.
+
+    With the number of its text it fits 64 bits, so one plain sort finds the
+    distinct n-grams of every text of a block.
+    """
+    return (texts.grams(lowered, size) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(_ROW_BITS)
+
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
-def _contained(block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
-    """(row in the block, n-gram) of each distinct n-gram of each text."""
-    owner = np.repeat(np.arange(len(block.offsets) - 1), np.diff(block.offsets))
-    rows, found = [], []
-    for at, runs in _runs(block):
-        once = texts.distinct_by_text(runs, owner[at])
-        rows.append(owner[at[once]])
-        found.append(runs[once])
-    return np.concatenate(rows), np.concatenate(found)
+
+def _counted(block: texts.Block, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(n-grams, texts labelled 1, all texts) of a block, each text once, size by size."""
+    lowered = texts.lower(block.data)
+    owner = np.repeat(np.arange(len(labels), dtype=np.uint64), np.diff(block.offsets))
+    for size in GRAM_BYTES:
+        keyed = np.delete(_gram_ids(lowered, size) << np.uint64(_ROW_BITS) | owner, texts.crossing(block.offsets, size))
+        keyed.sort()
+        keyed = keyed[_changes(keyed)]
+        grams = keyed >> np.uint64(_ROW_BITS)
+        starts = _changes(grams)
+        toxic = np.concatenate([[0], np.cumsum(labels[keyed & np.uint64((1 << _ROW_BITS) - 1)])])
+        ends = np.append(starts[1:], len(grams))[: len(starts)]
+        yield grams[starts], toxic[ends] - toxic[starts], ends - starts
 
 
 def gram_documents(documents: DataFrame, text: str, label: str) -> DataFrame:
@@ -72,16 +84,12 @@ def gram_documents(documents: DataFrame, text: str, label: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column("label").to_numpy(zero_copy_only=False)
+            labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
             for block in texts.blocks(batch.column("text"), _BLOCK_BYTES):
-                rows, found = _contained(block)
-                grams, place = np.unique(found, return_inverse=True)
-                toxic = np.bincount(place, weights=labels[block.first_row + rows], minlength=len(grams))
-                total = np.bincount(place, minlength=len(grams))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams.astype(np.int64)), pa.array(toxic.astype(np.int64)), pa.array(total - toxic.astype(np.int64))],
-                    ["gram", "toxic", "other"],
-                )
+                marks = labels[block.first_row : block.first_row + len(block.offsets) - 1]
+                for grams, toxic, total in _counted(block, marks):
+                    columns = [pa.array(c.astype(np.int64)) for c in (grams, toxic, total - toxic)]
+                    yield pa.RecordBatch.from_arrays(columns, ["gram", "toxic", "other"])
 
     labelled = documents.select(_framed(F.col(text)).alias("text"), F.col(label).cast("double").alias("label"))
     parts = labelled.where("label in (0, 1)").mapInArrow(count, "gram bigint, toxic bigint, other bigint")
@@ -122,7 +130,7 @@ def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> Mod
         table = texts.HashTable(shipped.value)
         for batch in batches:
             parts, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-            for block in texts.blocks(batch, _BLOCK_BYTES):
+            for block in texts.blocks(batch):
                 rows, numbers = _known(table, block)
                 parts.append(numbers[np.argsort(rows, kind="stable")])
                 sizes.append(np.bincount(rows, minlength=len(block.offsets) - 1))
@@ -133,21 +141,23 @@ def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> Mod
     rows = labelled.select(F.col(label).cast("double").alias("label"), terms.alias("terms"))
     vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(len(grams))], "terms", "contained")
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="contained", outputCol="features")
-    table = scaled.transform(vectors.setBinary(True).transform(rows)).select("label", "features")
-    fit = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=60).fit(table)
+    table = scaled.transform(vectors.setBinary(True).transform(rows)).select("label", "features").persist()
+    try:  # fitting reads its rows more than once
+        fit = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=60).fit(table)
+    finally:
+        table.unpersist()
     return Model(grams, fit.coefficients.toArray() * ratios, float(fit.intercept))
 
 
 def _known(table: texts.HashTable, block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature number) of the model's n-grams in each text, once each."""
-    at, numbers = [], []
-    for places, runs in _runs(block):
-        number = table.find(runs)
-        at.append(places[number >= 0])
-        numbers.append(number[number >= 0])
-    rows = np.searchsorted(block.offsets, np.concatenate(at), side="right") - 1
-    pairs = np.unique(rows * np.int64(len(table.slots)) + np.concatenate(numbers))
-    return np.divmod(pairs, len(table.slots))
+    lowered, pairs = texts.lower(block.data), []
+    for size in GRAM_BYTES:
+        at, numbers = table.held(_gram_ids(lowered, size))
+        rows = np.searchsorted(block.offsets, at, side="right") - 1
+        inside = at + size <= block.offsets[rows + 1]
+        pairs.append(rows[inside] * np.int64(len(table.slots)) + numbers[inside])
+    return np.divmod(np.unique(np.concatenate(pairs)), len(table.slots))
 
 
 def score(text: str | Column, model: Model, documents: DataFrame) -> Column:
