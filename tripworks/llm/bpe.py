@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -173,21 +174,26 @@ class Tokenizer:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        model = content["model"]
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.automaton = Automaton(model["vocab"], merges)
+        self.model = content["model"]
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
         names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.split_special = regex.compile(f"({names})").split if names else lambda text: [text]
         self.find_words = regex.compile(WORD_PATTERN).findall
         self.known: dict[str, tuple[int, ...]] = {}
-        size = 1 + max([*self.automaton.ids, *self.special.values()])
-        self.arc_labels = [b""] * size
-        for token, label in zip(self.automaton.ids, self.automaton.labels, strict=True):
-            self.arc_labels[token] = label
+        letters, vocabulary = byte_letters(), self.model["vocab"]
+        self.arc_labels = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
+        for text, token in vocabulary.items():
+            if text not in self.special:
+                self.arc_labels[token] = bytes(map(letters.__getitem__, text))
         for text, token in self.special.items():
             self.arc_labels[token] = text.encode()
 
+    @cached_property
+    def automaton(self) -> Automaton:
+        """Built for the first text to encode; decoding needs the arc labels alone."""
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in self.model["merges"]]
+        return Automaton(self.model["vocab"], merges)
+
     def _word(self, word: str) -> tuple[int, ...]:
         ids = tuple(self.automaton.encode(word.encode()))
         if len(word) <= _LONGEST_KEPT_WORD:
