@@ -179,5 +179,11 @@ def score(text: str | Column, model: Model, documents: DataFrame) -> Column:
 
 
 def keep_civil(documents: DataFrame, model: Model, text: str = "text", limit: float = 0.5) -> DataFrame:
-    """Only the documents that score below ``limit``, with their columns as they are."""
+    """Only the documents that score below ``limit``, with their columns as they are.
+
+    A model without n-grams, for want of labels, tells no text from another; then
+    all documents stay.
+    """
+    if not len(model.grams):
+        return documents
     return documents.where(score(text, model, documents) < limit)
