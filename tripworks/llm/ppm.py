@@ -26,11 +26,18 @@ from tripworks.session import ensure_checkpoint_dir
 CONTEXT_BYTES = 5
 #: Stands before and after each text.  It never occurs in UTF-8.
 EDGE = 0xFF
-#: Contexts and words are broadcast if they make up this share of the corpus, so
-#: at most 2^22 entries per context length, and 2^20 words, however large it is.
-MIN_GRAM_SHARE = 2.0**-22
+#: The most frequent byte runs are broadcast with their scores, this many at most.
+#: All others stay in a table and are joined.
+MAX_SHIPPED_RUNS = 1 << 20
+#: Words are broadcast if they make up this share of the corpus, so at most 2^20
+#: words, however large it is; the others are joined too.
 MIN_WORD_SHARE = 2.0**-20
 
+#: Contexts shorter than this are known to every task that scores runs.  The others
+#: are dealt out by their last bytes, this many, so a task has all runs of each.
+_SHARED_BYTES = 3
+#: Runs that one such task gets, on average.
+_TASK_RUNS = 1 << 18
 _WORD, _GRAM = 0, 1
 _END_OF_TEXT = 0
 _BLOCK_BYTES = 8 << 20
@@ -185,9 +192,17 @@ class Scorer:
 
 
 class Model(NamedTuple):
-    """A trained model, and the word counts behind the baseline."""
+    """A trained model, and the word counts behind the baseline.
 
-    orders: list[Order]
+    ``counts`` holds every byte run of the corpus, ``runs`` the most frequent ones
+    with their scores, and ``short`` the counts for the shortest contexts.
+    """
+
+    counts: DataFrame
+    distinct_runs: int
+    short: list[tuple[np.ndarray, np.ndarray]]
+    runs: np.ndarray
+    run_scores: np.ndarray
     words: np.ndarray
     word_counts: np.ndarray
     rare_words: DataFrame
@@ -195,6 +210,38 @@ class Model(NamedTuple):
     distinct: int
 
 
+def _suffix_counts(runs: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the runs cut to a context of ``length`` bytes."""
+    found, place = np.unique(runs >> np.uint64(8 * (CONTEXT_BYTES - length)), return_inverse=True)
+    return found, np.bincount(place, weights=n, minlength=len(found))
+
+
+def score_runs(wanted: DataFrame, counts: DataFrame, distinct_runs: int, short: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """The log10 probability of each run in column ``key``, by all counts: ``key``, ``score``.
+
+    Runs are dealt out with the counts by the last bytes of their context.  All
+    longer contexts that a run can fall back to end in these bytes.
+    """
+    context = wanted.sparkSession.sparkContext
+    shipped = context.broadcast(short)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
+        if not parts:
+            return
+        keys, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+        known, asked = n > 0, keys[n == 0]
+        if len(asked):
+            longer = [_suffix_counts(keys[known], n[known], i) for i in range(_SHARED_BYTES, CONTEXT_BYTES + 1)]
+            scores = Scorer(build([*shipped.value, *longer])).log10(asked)
+            yield pa.RecordBatch.from_arrays([pa.array(asked.view(np.int64)), pa.array(scores)], ["key", "score"])
+
+    rows = counts.select("key", "n").unionByName(wanted.select("key", F.lit(0).cast("long").alias("n")))
+    last = F.shiftrightunsigned("key", 8 * (CONTEXT_BYTES - _SHARED_BYTES)).bitwiseAND((1 << 8 * _SHARED_BYTES) - 1)
+    tasks = max(context.defaultParallelism, distinct_runs // _TASK_RUNS)
+    return rows.repartition(tasks, last).mapInArrow(score, "key bigint, score double")
+
+
 def train(documents: DataFrame, text: str = "text") -> Model:
     """Count the whole corpus and keep on the driver only what is frequent in it."""
     spark = documents.sparkSession
@@ -206,22 +253,35 @@ def train(documents: DataFrame, text: str = "text") -> Model:
     is_frequent = F.col("n") >= max(1.0, tokens * MIN_WORD_SHARE)
     frequent = words.where(is_frequent).toArrow()
 
-    runs = counts.where(F.col("kind") == _GRAM)
-    total = runs.agg(F.sum("n")).first()[0] or 0
+    runs = counts.where(F.col("kind") == _GRAM).select("key", "n")
     suffixes = F.explode(
         F.array(
             *[
                 F.struct(F.lit(n).alias("length"), F.shiftrightunsigned("key", 8 * (CONTEXT_BYTES - n)).alias("run"))
-                for n in range(CONTEXT_BYTES + 1)
+                for n in range(_SHARED_BYTES)
             ]
         )
     )
     known = runs.select(suffixes.alias("suffix"), "n").groupBy("suffix").agg(F.sum("n").alias("n"))
-    known = known.where(F.col("n") >= max(1.0, total * MIN_GRAM_SHARE)).select("suffix.length", "suffix.run", "n").toArrow()
+    known = known.select("suffix.length", "suffix.run", "n").toArrow()
     length, run, n = (known.column(i).to_numpy() for i in range(3))
-    levels = [(run[length == i].astype(np.uint64), n[length == i]) for i in range(CONTEXT_BYTES + 1)]
+    short = [(run[length == i].astype(np.uint64), n[length == i]) for i in range(_SHARED_BYTES)]
+
+    by_bits = dict(runs.groupBy(F.length(F.bin("n"))).count().collect())
+    least, shipped = 1 << max(by_bits, default=0), 0
+    for bits in sorted(by_bits, reverse=True):
+        shipped += by_bits[bits]
+        if shipped > MAX_SHIPPED_RUNS:
+            break
+        least = 1 << (bits - 1)
+    distinct_runs = sum(by_bits.values())
+    scored = score_runs(runs.where(F.col("n") >= least), runs, distinct_runs, short).toArrow()
     return Model(
-        build(levels),
+        runs,
+        distinct_runs,
+        short,
+        scored.column("key").to_numpy().view(np.uint64) if len(scored) else np.zeros(0, np.uint64),
+        scored.column("score").to_numpy(),
         frequent.column("key").to_numpy().view(np.uint64) if len(frequent) else np.zeros(0, np.uint64),
         frequent.column("n").to_numpy(),
         words.where(~is_frequent),
@@ -230,29 +290,47 @@ def train(documents: DataFrame, text: str = "text") -> Model:
     )
 
 
+def _counted_by_text(runs: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs at some places, once per text: how many each text has, the runs, and their counts."""
+    rows = np.searchsorted(offsets, at, side="right") - 1
+    order = np.lexsort((runs[at], rows))
+    rows, keys = rows[order], runs[at][order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    first = np.flatnonzero(new)
+    return np.bincount(rows[first], minlength=len(offsets) - 1), keys[first], np.diff(np.append(first, len(keys)))
+
+
 def with_scores(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``score``, ``base_score``, ``n_tokens`` and ``n_known``, replacing such columns.
 
     A null text is scored as an empty one: one token, its end.  The words that are
     not frequent enough to be broadcast are joined to their counts; none of them
     makes up more than a millionth of the corpus, so no key of that join is hot.
+    Byte runs that were not broadcast, or never seen, are scored once each from all
+    counts and joined in the same way.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    shipped = spark.sparkContext.broadcast((model.orders, model.words, model.word_counts))
+    shipped = spark.sparkContext.broadcast((model.runs, model.run_scores, model.words, model.word_counts))
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        orders, words, counts = shipped.value
-        scorer, table = Scorer(orders), texts.HashTable(words)
+        frequent, run_scores, words, counts = shipped.value
+        known, table = texts.HashTable(frequent), texts.HashTable(words)
+        run_scores = np.append(run_scores, 0.0)
         logs = np.append(np.log10(counts + 1.0), 0.0)
         end = table.find(np.array([_END_OF_TEXT], np.uint64))[0]
         for batch in batches:
             fields: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
             rare, rare_sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+            others, times, other_sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
             for block in texts.blocks(batch):
                 found, hashes, runs, ends, outside = _prepare(block)
-                bits = scorer.log10(runs)
-                bits[outside] = 0.0
+                place = known.find(runs)
+                bits, absent = run_scores[place], place < 0
+                bits[outside], absent[outside] = 0.0, False
+                for column, values in zip((other_sizes, others, times), _counted_by_text(runs, np.flatnonzero(absent), ends), strict=True):
+                    column.append(values)
                 place = table.find(hashes)
                 fields[0].append(texts.sums_by_text(bits, ends))
                 fields[1].append(texts.sums_by_text(logs[place], found.offsets) + logs[end])
@@ -264,19 +342,27 @@ def with_scores(documents: DataFrame, model: Model, text: str = "text") -> DataF
             columns = [pa.array(np.concatenate(f)) for f in fields]
             columns[2:] = [c.cast(pa.int64()) for c in columns[2:]]
             columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rare).view(np.int64))))
-            yield pa.StructArray.from_arrays(columns, ["score", "logs", "n_tokens", "n_known", "rare"])
+            ends = pa.array(np.cumsum(np.concatenate(other_sizes)), pa.int32())
+            pairs = [pa.array(np.concatenate(others).view(np.int64)), pa.array(np.concatenate(times))]
+            columns.append(pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(pairs, ["key", "times"])))
+            yield pa.StructArray.from_arrays(columns, ["score", "logs", "n_tokens", "n_known", "rare", "runs"])
 
-    kind = "struct<score:double,logs:double,n_tokens:bigint,n_known:bigint,rare:array<bigint>>"
+    kind = "struct<score:double,logs:double,n_tokens:bigint,n_known:bigint,rare:array<bigint>,runs:array<struct<key:bigint,times:bigint>>>"
     found = F.arrow_udf(measure, kind)(texts.utf8(text))
     columns = F.struct(*[F.col(f"`{c}`") for c in documents.columns]) if documents.columns else F.struct()
     scored = documents.select(columns.alias("row"), found.alias("found"))
     scored = scored.withColumn("at", F.monotonically_increasing_id()).checkpoint()
     rare = scored.select("at", F.explode("found.rare").alias("key")).join(model.rare_words, "key")
-    rare = rare.groupBy("at").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("rare_known"))
+    rare = rare.select("at", F.log10(F.col("n") + 1).alias("logs"), F.lit(1).alias("known"), F.lit(0.0).alias("score"))
+    runs = scored.select("at", F.inline("found.runs"))
+    run_scores = score_runs(runs.select("key").distinct(), model.counts, model.distinct_runs, model.short)
+    runs = runs.join(run_scores, "key").select("at", F.lit(0.0).alias("logs"), F.lit(0).alias("known"), (F.col("times") * F.col("score")).alias("score"))
+    rare = rare.unionByName(runs).groupBy("at")
+    rare = rare.agg(F.sum("logs").alias("rare_logs"), F.sum("known").alias("rare_known"), F.sum("score").alias("rare_score"))
     joined = scored.select("at", "row", *[f"found.{c}" for c in ("score", "logs", "n_tokens", "n_known")]).join(rare, "at", "left")
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * _log_base(model)
     added = {
-        "score": F.col("score"),
+        "score": F.col("score") + F.coalesce("rare_score", F.lit(0.0)),
         "base_score": base,
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_known") + F.coalesce("rare_known", F.lit(0)),
