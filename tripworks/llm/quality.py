@@ -2,7 +2,8 @@
 
 Repetitive text compresses too well, and random or encoded text hardly at all.
 How far normal prose compresses depends on its length, so each length has its own
-band.  A document is judged whole and in fixed chunks, as a bad stretch within a
+band, whose upper limit follows from how the documents of that length compress.  A
+document is judged whole and in fixed chunks, as a bad stretch within a
 long document hardly moves the ratio of the whole.
 """
 
@@ -30,6 +31,17 @@ class Band(NamedTuple):
 
 #: Below 200 bytes the frame's overhead hides incompressible text.
 BANDS = (Band(0, 0.0, 3.0), Band(200, 1.02, 3.5), Band(1_000, 1.4, 4.5), Band(5_000, 1.5, 6.0))
+#: From this size on, texts are compared with others of their length.
+MIN_COMPARED_BYTES = 200
+#: A text may compress better than the median of its length by so many times the
+#: distance from the lower quartile to the median.  Repetitive texts lie above the
+#: median, so they hardly widen that distance.
+MAX_SPREADS = 6.0
+#: That distance counts as this share of the median at least: in a collection full
+#: of copies it can be zero.
+MIN_SPREAD = 0.01
+#: Lengths with fewer documents have the limits of BANDS alone.
+MIN_COMPARED = 30
 CHUNK_BYTES = 4096
 CHUNK_BAND = Band(CHUNK_BYTES, 1.4, 5.0)
 #: A document fails if more than this share of its whole chunks is out of band.
@@ -128,13 +140,48 @@ def base_failed(found: Column) -> Column:
     return (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
 
 
-def in_compression_bands(found: Column, n_bytes: Column) -> Column:
-    """Whether a text's ratios fit its length."""
+def _bytes(text: str) -> Column:
+    return F.octet_length(F.coalesce(F.col(text).cast("string"), F.lit("")))
+
+
+def _length_class(n_bytes: Column) -> Column:
+    """Two classes for each doubling of the length."""
+    return F.floor(2 * F.log2(n_bytes)).cast("int")
+
+
+def _whole_ratios(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    compressor = zstandard.ZstdCompressor(level=LEVEL)
+    for batch in batches:
+        yield pa.array([_ratio(compressor, memoryview(value.as_buffer())) for value in batch], pa.float64())
+
+
+def upper_limits(documents: DataFrame, text: str = "text") -> dict[int, float]:
+    """How far a text of each length class may compress, judged by all documents."""
+    sized = documents.where(_bytes(text) >= MIN_COMPARED_BYTES)
+    ratio = F.least(F.arrow_udf(_whole_ratios, "double")(texts.utf8(text)), F.lit(max(band.high for band in BANDS)))
+    steps = sized.select(_length_class(_bytes(text)).alias("length"), F.round(ratio * 1000).cast("int").alias("step"))
+    counted = steps.groupBy("length", "step").count().orderBy("length", "step").toArrow()
+    lengths, step, n = (counted.column(i).to_numpy() for i in range(3))
+    limits = {}
+    for length in np.unique(lengths):
+        here = lengths == length
+        below = np.cumsum(n[here])
+        if below[-1] >= MIN_COMPARED:
+            quartile, middle = step[here][np.searchsorted(below, below[-1] * np.array([0.25, 0.5]))] / 1000
+            limits[int(length)] = float(middle + MAX_SPREADS * max(middle - quartile, MIN_SPREAD * middle))
+    return limits
+
+
+def in_compression_bands(found: Column, n_bytes: Column, limits: dict[int, float]) -> Column:
+    """Whether a text's ratios fit its length, with ``limits`` from :func:`upper_limits`."""
     ratio, fits = found["zstd_ratio"], F.lit(False)
     for band, following in zip(BANDS, [*BANDS[1:], None], strict=True):
         here = n_bytes >= band.min_bytes
         here = here & (n_bytes < following.min_bytes) if following else here
         fits = fits | (here & ratio.between(band.low, band.high))
+    if limits:
+        upper = F.create_map(*[F.lit(value) for pair in limits.items() for value in pair])[_length_class(n_bytes)]
+        fits = fits & ((n_bytes < MIN_COMPARED_BYTES) | upper.isNull() | (ratio <= upper))
     return fits & (found["bad_chunks"] <= MAX_BAD_CHUNKS)
 
 
@@ -143,17 +190,17 @@ def with_quality(documents: DataFrame, text: str = "text") -> DataFrame:
 
     A null or empty text has no words and is not kept.
     """
-    found, size = F.col("n_words"), F.octet_length(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    found, limits = F.col("n_words"), upper_limits(documents, text)
     measured = documents.withColumn("n_words", measures(text))
     fields = [*_LONGS[1:], "zstd_ratio", "bad_chunks"]
     failed = base_failed(found)
     return measured.withColumns(
         {name: found[name] for name in fields}
-        | {"base_failed": failed, "kept": ~failed & in_compression_bands(found, size), "n_words": found["n_words"]}
+        | {"base_failed": failed, "kept": ~failed & in_compression_bands(found, _bytes(text), limits), "n_words": found["n_words"]}
     )
 
 
 def keep_good(documents: DataFrame, text: str = "text") -> DataFrame:
     """Only the documents that pass the quality rules, with their columns as they are."""
-    found, size = measures(text), F.octet_length(F.coalesce(F.col(text).cast("string"), F.lit("")))
-    return documents.where(~base_failed(found) & in_compression_bands(found, size))
+    found, limits = measures(text), upper_limits(documents, text)
+    return documents.where(~base_failed(found) & in_compression_bands(found, _bytes(text), limits))
