@@ -4,7 +4,8 @@ A page's containers are named by their path of tags and classes, with numbers
 generalised (``html>body>div.post-#``).  Each page votes for the container that
 holds most running text.  Pages of a host share templates, so the host's winning
 path finds the article even on pages where it is short, or where an advert or a
-comment outweighs it.  Each page is then extracted again by its host's path.
+comment outweighs it.  The path is then widened to the container around it that
+holds the rest of the article, and each page is extracted again by that path.
 """
 
 from __future__ import annotations
@@ -143,23 +144,48 @@ def best_container(found: list[Block]) -> str | None:
     return max(scores, key=lambda path: (scores[path], path)) if scores else None
 
 
+def widened(found: list[Block], path: str | None) -> str | None:
+    """The outermost container around ``path`` that adds only running text.
+
+    That is the enclosing article, if there is one, whatever it holds.  Otherwise
+    a container with further blocks that are mostly links is not taken.
+    """
+    names = path.split(">") if path else []
+    for depth, name in enumerate(names, 1):
+        if name.partition(".")[0] == "article":
+            return ">".join(names[:depth])
+    for depth in range(1, len(names)):
+        outer = ">".join(names[:depth])
+        added = [b for b in _inside(found, outer) if not f"{b.container}>".startswith(f"{path}>")]
+        if added and all(len(b.text) > 2 * b.link_chars for b in added):
+            return outer
+    return path
+
+
+def _inside(found: list[Block], path: str | None) -> list[Block]:
+    return [b for b in found if f"{b.container}>".startswith(f"{path}>")]
+
+
 def text_within(found: list[Block], path: str | None) -> str:
     """The blocks inside the containers of that path, joined by spaces."""
-    inside = f"{path}>"
-    return " ".join(b.text for b in found if b.container == path or b.container.startswith(inside))
+    return " ".join(b.text for b in _inside(found, path))
 
 
 def host_paths(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """The winning container path of each host: ``host``, ``path``, ``votes``."""
+    """The winning container path of each host, widened as on most of its pages: ``host``, ``path``, ``votes``."""
 
     def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([best_container(blocks(value.as_py() or "")) for value in batch], pa.string())
+            found = [blocks(value.as_py() or "") for value in batch]
+            best = [best_container(page) for page in found]
+            wide = [widened(page, path) for page, path in zip(found, best, strict=True)]
+            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(wide, pa.string())], ["path", "wide"])
 
-    votes = pages.select(host(F.col(url).cast("string")).alias("host"), F.arrow_udf(vote, "string")(F.col(page).cast("string")).alias("path"))
-    counted = votes.where("path is not null").groupBy("host", "path").agg(F.count("*").alias("votes"))
-    best = counted.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best"))
-    return best.select("host", "best.path", "best.votes")
+    votes = pages.select(host(F.col(url).cast("string")).alias("host"), F.arrow_udf(vote, "struct<path:string,wide:string>")(F.col(page).cast("string")).alias("vote"))
+    counted = votes.select("host", "vote.*").where("path is not null").groupBy("host", "path", "wide").agg(F.count("*").alias("votes"))
+    counted = counted.groupBy("host", "path").agg(F.sum("votes").alias("votes"), F.max(F.struct("votes", "wide")).alias("most"))
+    best = counted.groupBy("host").agg(F.max(F.struct("votes", "path", "most.wide")).alias("best"))
+    return best.select("host", F.col("best.wide").alias("path"), "best.votes")
 
 
 def with_main_text(pages: DataFrame, url: str = "url", page: str = "html", into: str = "text") -> DataFrame:
@@ -175,7 +201,7 @@ def with_main_text(pages: DataFrame, url: str = "url", page: str = "html", into:
             texts = []
             for source, path in zip(sources, paths.to_pylist(), strict=True):
                 found = blocks(source.as_py() or "")
-                texts.append(text_within(found, path) or text_within(found, best_container(found)))
+                texts.append(text_within(found, path) or text_within(found, widened(found, best_container(found))))
             yield pa.array(texts, pa.string())
 
     winners = host_paths(pages, url, page).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
