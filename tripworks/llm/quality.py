@@ -44,7 +44,7 @@ MIN_SPREAD = 0.01
 MIN_COMPARED = 30
 CHUNK_BYTES = 4096
 CHUNK_BAND = Band(CHUNK_BYTES, 1.4, 5.0)
-#: A document fails if more than this share of its whole chunks is out of band.
+#: A document fails if more than this share of its chunks is out of band.
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
 
@@ -105,8 +105,14 @@ def _ratio(compressor: zstandard.ZstdCompressor, text: bytes | memoryview) -> fl
 
 
 def in_bands(text: memoryview, compressor: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """The whole text's ratio, and the share of its whole chunks out of band."""
-    chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    """The whole text's ratio, and the share of its chunks out of band.
+
+    The last chunk ends with the text and may overlap the one before.  Texts
+    shorter than a chunk have none.
+    """
+    last = len(text) - CHUNK_BYTES
+    starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
+    chunks = [text[at : at + CHUNK_BYTES] for at in starts]
     bad = sum(not CHUNK_BAND.low <= _ratio(compressor, c) <= CHUNK_BAND.high for c in chunks)
     return _ratio(compressor, text), bad / max(1, len(chunks))
 
