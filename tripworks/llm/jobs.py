@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.llm import bpe, chat, decontaminate, html, jaccard, language, ppm, quality, texts, toxicity, urls
+from tripworks.llm import bpe, chat, decontaminate, exact_copies, html, jaccard, language, ppm, quality, resampling, search, texts, toxicity, urls
 from tripworks.operators.broadcast import bounded_broadcast
 
 #: Which URLs of the page collection to keep: English pages of one site, and no
@@ -143,3 +143,25 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     documents = table(spark, source_dir, "documents")
     return decontaminate.contaminated(documents, table(spark, source_dir, "benchmark"))
+
+
+def resampling_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those that resemble the benchmark."""
+    documents = table(spark, source_dir, "documents").select("doc_id", "text")
+    target = resampling.bucket_counts(table(spark, source_dir, "benchmark"))
+    gains = resampling.bucket_gains(resampling.bucket_counts(documents), target)
+    scored = resampling.with_scores(documents, gains, seed=2024).drop("text")
+    return resampling.draw(scored, percent=10, min_words=20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.best_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), top=50)
+
+
+def copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents with equal texts; one half is stored, the other arrives later."""
+    documents = table(spark, source_dir, "documents")
+    stored = texts.in_training("doc_id", folds=2, held_out=1)
+    snapshot = exact_copies.write_snapshot(documents.where(stored), exact_copies.new_folder(spark))
+    return exact_copies.with_new_batch(documents.where(~stored), snapshot)
