@@ -40,7 +40,8 @@ _SHARED_BYTES = 3
 _TASK_RUNS = 1 << 18
 _WORD, _GRAM = 0, 1
 _END_OF_TEXT = 0
-_BLOCK_BYTES = 8 << 20
+#: Texts that are counted at once; sorting their byte runs takes about 50 times as much.
+_BLOCK_BYTES = 2 << 20
 
 
 def _normal(data: np.ndarray, offsets: np.ndarray, found: texts.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -301,9 +302,12 @@ def _counted_by_text(runs: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> t
     return np.bincount(rows[first], minlength=len(offsets) - 1), keys[first], np.diff(np.append(first, len(keys)))
 
 
-def with_scores(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
+def with_scores(documents: DataFrame, model: Model, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``score``, ``base_score``, ``n_tokens`` and ``n_known``, replacing such columns.
 
+    The other columns are stored with the first scores.  Without ``keep_text`` the
+    text is not among them, which saves most of that space.
+
     A null text is scored as an empty one: one token, its end.  The words that are
     not frequent enough to be broadcast are joined to their counts; none of them
     makes up more than a millionth of the corpus, so no key of that join is hot.
@@ -349,7 +353,8 @@ def with_scores(documents: DataFrame, model: Model, text: str = "text") -> DataF
 
     kind = "struct<score:double,logs:double,n_tokens:bigint,n_known:bigint,rare:array<bigint>,runs:array<struct<key:bigint,times:bigint>>>"
     found = F.arrow_udf(measure, kind)(texts.utf8(text))
-    columns = F.struct(*[F.col(f"`{c}`") for c in documents.columns]) if documents.columns else F.struct()
+    names = [c for c in documents.columns if keep_text or c != text]
+    columns = F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.struct()
     scored = documents.select(columns.alias("row"), found.alias("found"))
     scored = scored.withColumn("at", F.monotonically_increasing_id()).checkpoint()
     rare = scored.select("at", F.explode("found.rare").alias("key")).join(model.rare_words, "key")
@@ -367,7 +372,7 @@ def with_scores(documents: DataFrame, model: Model, text: str = "text") -> DataF
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_known") + F.coalesce("rare_known", F.lit(0)),
     }
-    kept = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in added]
+    kept = [F.col(f"row.`{c}`") for c in names if c.lower() not in added]
     return joined.select(*kept, *[column.alias(name) for name, column in added.items()])
 
 
