@@ -35,6 +35,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 _ROOT = 0
 _START = -1
+#: The tables of a worker take about 150 MB at most: 400 bytes a byte state with its
+#: transitions, and 200 bytes a word with its tokens.
 _MAX_STATES = 200_000
 _MAX_WORDS = 300_000
 _LONGEST_KEPT_WORD = 64
@@ -221,7 +223,7 @@ class Tokenizer:
 _loaded: dict[str, Tokenizer] = {}
 
 
-def _tokenizer(name: str) -> Tokenizer:
+def shipped_tokenizer(name: str) -> Tokenizer:
     """The worker's tokenizer for a vocabulary file that Spark has shipped."""
     if name not in _loaded:
         _loaded[name] = Tokenizer(SparkFiles.get(name))
@@ -242,7 +244,7 @@ def encode(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(vocabulary)
+        tokenizer = shipped_tokenizer(vocabulary)
         for batch in batches:
             parts, ends = [], [0]
             for value in batch:
@@ -263,7 +265,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _tokenizer(vocabulary)
+        tokenizer = shipped_tokenizer(vocabulary)
         for batch in batches:
             texts = []
             for value in batch:
