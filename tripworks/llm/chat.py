@@ -23,6 +23,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OPEN, ROLE_END, CLOSE = "<|turn:", "|>", "<|end|>"
 TRAINED_ROLE = "assistant"
@@ -135,26 +136,22 @@ def format_conversations(
     one training example, so it has to fit in one row.
     """
 
-    def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct(
-            [
-                ("text", pa.string()),
-                ("loss_spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-                (
-                    "attachments",
-                    pa.list_(pa.struct([("type", pa.string()), ("uri", pa.string()), ("turn", pa.int32()), ("tokens", pa.int32())])),
-                ),
-                ("expanded_tokens", pa.int64()),
-            ]
-        )
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+    attachment = pa.struct([("type", pa.string()), ("uri", pa.string()), ("turn", pa.int32()), ("tokens", pa.int32())])
+    kind = pa.struct([("text", pa.string()), ("loss_spans", spans), ("attachments", pa.list_(attachment)), ("expanded_tokens", pa.int64())])
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.array([format_messages(value.as_py()) for value in batch], kind)
+            formatted = pa.array((format_messages(value.as_py()) for value in batch.column(1)), kind)
+            yield pa.RecordBatch.from_arrays([batch.column(0), formatted], [conversation, "formatted"])
 
     message = F.struct(
         F.col(turn).isNull().alias("unplaced"), F.col(turn).alias("turn"), F.col(role).cast("string").alias("role"), F.col(parts).alias("parts")
     )
     grouped = messages.groupBy(F.col(conversation).alias(conversation)).agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    return grouped.select(conversation, F.arrow_udf(render, FORMATTED_TYPE)("messages").alias("formatted"))
+    # Not a function in a select: Spark would call that again for each field read from its result.
+    schema = T.StructType([grouped.schema[conversation], *T.StructType.fromDDL(f"formatted {FORMATTED_TYPE}")])
+    return grouped.mapInArrow(render, schema)
 
 
 def text_part(text: str | Column) -> Column:
@@ -164,7 +161,6 @@ def text_part(text: str | Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.cast("string").alias("text"), *rest))
 
 
-def loss_text(formatted: Column) -> Column:
-    """The text under the loss mask, unescaped, one stretch after the other."""
-    spans = F.transform(formatted["loss_spans"], lambda s: F.substring(formatted["text"], s["start"] + 1, s["stop"] - s["start"]))
-    return F.regexp_replace(F.array_join(spans, ""), r"(?s)\\(.)", "$1")
+def loss_text(text: str, spans: list[dict]) -> str:
+    """The part of a formatted conversation under the loss mask, unescaped."""
+    return unescape("".join(text[span["start"] : span["stop"]] for span in spans))

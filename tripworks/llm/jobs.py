@@ -42,16 +42,22 @@ def vocabulary_path() -> str:
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and the text."""
-    vocabulary = bpe.ship_vocabulary(spark, vocabulary_path())
-    documents = table(spark, source_dir, "documents")
-    coded = documents.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    coded = coded.withColumn("decoded", bpe.decode(F.col("ids"), vocabulary))
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
-    )
+    name = bpe.ship_vocabulary(spark, vocabulary_path())
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = bpe.shipped_tokenizer(name)
+        for batch in batches:
+            sizes, coded, decoded = [], [], []
+            for value in batch.column("text"):
+                ids = tokenizer.encode(value.as_py() or "")
+                sizes.append(len(ids))
+                coded.append(sha256(",".join(map(str, ids)).encode()).hexdigest())
+                decoded.append(sha256(tokenizer.decode(ids).decode("utf-8", "replace").encode()).hexdigest())
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    documents = table(spark, source_dir, "documents").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return documents.mapInArrow(digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = table(spark, source_dir, "documents")
     learned = texts.in_training("doc_id", folds=7, held_out=2)
     model = ppm.train(documents.where(learned))
-    scored = ppm.with_scores(documents.select("doc_id", (~learned).alias("held_out"), "text"), model)
+    scored = ppm.with_scores(documents.select("doc_id", (~learned).alias("held_out"), "text"), model, keep_text=False)
     tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
 
@@ -109,28 +115,25 @@ def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation, and describe what is read back from the result."""
 
-    def read_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def digest(text: str) -> str:
+        return sha256(text.encode()).hexdigest()
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turns = [chat.read(value.as_py()) for value in batch]
-            joined = ("".join(f"{role}\n{text}\n" for role, text in found) for found in turns)
-            yield pa.StructArray.from_arrays(
-                [pa.array(map(len, turns), pa.int64()), pa.array((sha256(t.encode()).hexdigest() for t in joined), pa.string())],
-                ["n_turns", "turns_sha256"],
-            )
-
-    messages = conversations.select("conv_id", "turn", "role", chat.text_part("text").alias("parts"))
-    formatted = chat.format_conversations(messages)
-    text, loss = F.col("formatted.text"), chat.loss_text(F.col("formatted"))
-    found = formatted.select("conv_id", text.alias("text"), loss.alias("loss"))
-    found = found.withColumn("turns", F.arrow_udf(read_back, "struct<n_turns:bigint,turns_sha256:string>")("text"))
-    return found.select(
-        "conv_id",
-        "turns.n_turns",
-        "turns.turns_sha256",
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2(F.col("loss"), 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    )
+            found = []
+            for text, spans in zip(batch.column("text"), batch.column("loss_spans"), strict=True):
+                turns, loss = chat.read(text.as_py()), chat.loss_text(text.as_py(), spans.as_py())
+                joined = "".join(f"{role}\n{content}\n" for role, content in turns)
+                found.append((len(turns), digest(joined), len(loss), digest(loss), len(text.as_py())))
+            columns = zip(*found, strict=True) if found else [()] * 5
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *map(pa.array, columns, digest_types)], names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    digest_types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    messages = conversations.select(F.col("conv_id").cast("bigint"), "turn", "role", chat.text_part("text").alias("parts"))
+    formatted = chat.format_conversations(messages).select("conv_id", "formatted.text", "formatted.loss_spans")
+    kinds = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    return formatted.mapInArrow(read_back, kinds)
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
