@@ -23,8 +23,9 @@ from tripworks.llm import texts
 
 #: Long n-grams tell apart words that share a common beginning.
 GRAM_BYTES = (5, 7)
-#: The n-grams that best tell the classes apart; this bounds the model.
-MAX_FEATURES = 1 << 15
+#: The model is fitted to about this many labelled texts at most, chosen by hash.  All
+#: n-grams that tell these apart are used, so this bounds the model too.
+MAX_LABELLED = 1 << 16
 #: Added to every count, so that no ratio is infinite.
 SMOOTHING = 1.0
 #: An n-gram's log-count ratio must be this many standard errors from zero.
@@ -34,7 +35,7 @@ REGULARISATION = 0.001
 
 #: Text counted at once.  Framed texts have two bytes or more, so the number of a
 #: text within its block takes one bit less than the block's size.
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 20
 _ROW_BITS = 21
 
 
@@ -103,6 +104,9 @@ def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> Mod
     """
     spark = documents.sparkSession
     labelled = documents.where(F.col(label).isin(0, 1))
+    parts = 1 << 20
+    share = min(1.0, MAX_LABELLED / max(1, labelled.count()))
+    labelled = labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(parts)) < int(share * parts))
     sizes = labelled.agg(F.sum(F.col(label).cast("long")).alias("toxic"), F.count("*").alias("all")).first()
     toxic, other = sizes["toxic"] or 0, (sizes["all"] or 0) - (sizes["toxic"] or 0)
     if not toxic or not other:
@@ -114,10 +118,9 @@ def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> Mod
     ratio = F.log(in_toxic / in_other)
     chosen = (
         gram_documents(labelled, text, label)
-        .select("gram", ratio.alias("ratio"), (F.abs(ratio) / error).alias("significance"))
-        .where(F.col("significance") >= MIN_SIGNIFICANCE)
-        .orderBy(F.desc("significance"), "gram")
-        .limit(MAX_FEATURES)
+        .where(F.abs(ratio) / error >= MIN_SIGNIFICANCE)
+        .select("gram", ratio.alias("ratio"))
+        .orderBy("gram")
         .toArrow()
     )
     grams = chosen.column("gram").to_numpy().astype(np.uint64)
