@@ -21,17 +21,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.llm import texts
+from tripworks.session import ensure_checkpoint_dir
 
 GRAM_BYTES = 5
-#: An n-gram must make up this share of its language's n-grams ...
-MIN_SHARE = 2.0**-20
-#: ... and this part of its share in the language where it is most frequent.
+#: An n-gram must occur this often in its language, two standard errors above zero,
+#: however large the language's texts are ...
+MIN_COUNT = 4
+#: ... and have this part of its share in the language where it is most frequent.
 MIN_PART = 0.5
 SLOTS_PER_GRAM = 8
+#: The filter's size.  Beyond half a million n-grams it fills up, and more of the
+#: counts are corrected away as chance.
+MAX_SLOTS = 1 << 22
 HASHES = 2
 UNDETERMINED = "und"
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 2 << 20
 
 
 class Filter(NamedTuple):
@@ -74,31 +79,37 @@ def count_grams(documents: DataFrame, text: str, label: str) -> DataFrame:
 def train(documents: DataFrame, text: str = "text", label: str = "lang") -> Filter:
     """Learn a filter from the texts that have a label.
 
-    What reaches the driver is bounded by the shares: at most 2^20 n-grams per
-    language.
+    Spark combines the n-grams into slots, so what reaches the driver is bounded by
+    the size of the filter.
     """
-    counts = count_grams(documents, text, label)
-    of_gram = Window.partitionBy("gram")
-    totals = counts.groupBy("label").agg(F.sum("n").alias("total"))
-    shares = counts.join(F.broadcast(totals), "label").withColumn("share", F.col("n") / F.col("total"))
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    counts = count_grams(documents, text, label).checkpoint()
+    totals = counts.groupBy("label").agg(F.sum("n").alias("total")).orderBy("label").toArrow().to_pylist()
+    languages = [row["label"] for row in totals]
+    if not languages:
+        return Filter([], np.zeros((1, 1), np.uint8), np.zeros(0))
+    numbers = spark.createDataFrame([(i, r["label"], r["total"]) for i, r in enumerate(totals)], "number int, label string, total bigint")
+    shares = counts.join(F.broadcast(numbers), "label").withColumn("share", F.col("n") / F.col("total"))
     chosen = (
-        shares.where(F.col("share") >= MIN_SHARE)
-        .withColumn("most", F.max("share").over(of_gram))
-        .where(F.col("share") >= MIN_PART * F.col("most"))
-        .select("label", "gram")
-        .toArrow()
+        shares.withColumn("most", F.max("share").over(Window.partitionBy("gram")))
+        .where((F.col("n") >= MIN_COUNT) & (F.col("share") >= MIN_PART * F.col("most")))
+        .select("gram", "number")
+        .checkpoint()
     )
-    labels = chosen.column("label").to_numpy()
-    languages = sorted(set(labels))
-    grams = chosen.column("gram").to_numpy().astype(np.uint64)
-    size = 1 << max(10, int(np.ceil(np.log2(max(1, len(grams)) * SLOTS_PER_GRAM))))
-    slots = np.zeros((size, -(-max(1, len(languages)) // 8)), np.uint8)
-    fill = np.zeros(len(languages))
-    for number, language in enumerate(languages):
-        plane, bit = divmod(number, 8)
-        for at in _places(grams[labels == language], size):
-            slots[at, plane] |= 1 << bit
-        fill[number] = ((slots[:, plane] >> bit) & 1).mean()
+    size = min(MAX_SLOTS, 1 << max(10, int(np.ceil(np.log2(max(1, chosen.count()) * SLOTS_PER_GRAM)))))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = batch.column("number").to_numpy()
+            for at in _places(batch.column("gram").to_numpy().view(np.uint64), size):
+                columns = [pa.array(at), pa.array(number // 8), pa.array(1 << number % 8)]
+                yield pa.RecordBatch.from_arrays(columns, ["slot", "plane", "bits"])
+
+    placed = chosen.mapInArrow(place, "slot bigint, plane int, bits int").groupBy("slot", "plane").agg(F.bit_or("bits").alias("bits")).toArrow()
+    slots = np.zeros((size, -(-len(languages) // 8)), np.uint8)
+    slots[placed.column("slot").to_numpy(), placed.column("plane").to_numpy()] = placed.column("bits").to_numpy()
+    fill = np.array([((slots[:, i // 8] >> i % 8) & 1).mean() for i in range(len(languages))])
     return Filter(languages, slots, fill**HASHES)
 
 
