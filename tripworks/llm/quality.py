@@ -40,7 +40,7 @@ MAX_SPREADS = 6.0
 #: That distance counts as this share of the median at least: in a collection full
 #: of copies it can be zero.
 MIN_SPREAD = 0.01
-#: Lengths with fewer documents have the limits of BANDS alone.
+#: Lengths with fewer documents are judged together with the lengths next to them.
 MIN_COMPARED = 30
 CHUNK_BYTES = 4096
 CHUNK_BAND = Band(CHUNK_BYTES, 1.4, 5.0)
@@ -162,7 +162,10 @@ def _whole_ratios(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def upper_limits(documents: DataFrame, text: str = "text") -> dict[int, float]:
-    """How far a text of each length class may compress, judged by all documents."""
+    """How far a text of each length class may compress, judged by all documents.
+
+    A collection of fewer than :data:`MIN_COMPARED` documents has no such limits.
+    """
     sized = documents.where(_bytes(text) >= MIN_COMPARED_BYTES)
     ratio = F.least(F.arrow_udf(_whole_ratios, "double")(texts.utf8(text)), F.lit(max(band.high for band in BANDS)))
     steps = sized.select(_length_class(_bytes(text)).alias("length"), F.round(ratio * 1000).cast("int").alias("step"))
@@ -170,10 +173,13 @@ def upper_limits(documents: DataFrame, text: str = "text") -> dict[int, float]:
     lengths, step, n = (counted.column(i).to_numpy() for i in range(3))
     limits = {}
     for length in np.unique(lengths):
-        here = lengths == length
-        below = np.cumsum(n[here])
-        if below[-1] >= MIN_COMPARED:
-            quartile, middle = step[here][np.searchsorted(below, below[-1] * np.array([0.25, 0.5]))] / 1000
+        distance = np.abs(lengths - length)
+        reach = next((r for r in np.unique(distance) if n[distance <= r].sum() >= MIN_COMPARED), None)
+        if reach is not None:
+            near = np.flatnonzero(distance <= reach)
+            near = near[np.argsort(step[near])]
+            below = np.cumsum(n[near])
+            quartile, middle = step[near][np.searchsorted(below, below[-1] * np.array([0.25, 0.5]))] / 1000
             limits[int(length)] = float(middle + MAX_SPREADS * max(middle - quartile, MIN_SPREAD * middle))
     return limits
 
