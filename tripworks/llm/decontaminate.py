@@ -4,7 +4,8 @@ An item may occur with ``errors`` edits (a share of its length).  Cut into
 ``errors + 1`` pieces, at least one piece then stands in the text unchanged.  One
 automaton finds all pieces of all items in a single pass over a text; around each
 hit, Myers' bit-parallel algorithm measures the edit distance of the whole item.
-Case and white space are levelled in both texts first.
+Short items must occur unchanged, as whole words.  Case and white space are levelled
+in both texts first.
 """
 
 from __future__ import annotations
@@ -13,14 +14,20 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripworks.session import ensure_checkpoint_dir
+
 ERROR_RATE = 0.08
-#: Items shorter than this match only a document that says nothing else.
+#: Items shorter than this match without edits only.
 MIN_ITEM_CHARS = 40
-#: Item text that is broadcast at once; larger test sets are matched in blocks.
-BLOCK_CHARS = 20_000_000
+#: Items with fewer words occur by chance.  They match a document that says nothing else.
+MIN_ITEM_WORDS = 4
+#: Item text that is broadcast at once, 130 MB in a worker.  Larger test sets are
+#: matched in blocks, one after the other.
+BLOCK_CHARS = 2_000_000
 
 
 def level(text: str | None) -> str:
@@ -63,6 +70,12 @@ def letter_masks(item: str) -> dict[str, int]:
     return masks
 
 
+def _is_whole(text: str, start: int, stop: int) -> bool:
+    """Whether a stretch begins and ends at the edge of a word."""
+    before, after = text[max(start - 1, 0) : start + 1], text[stop - 1 : stop + 1]
+    return not (start and before.isalnum()) and not (stop < len(text) and after.isalnum())
+
+
 class Matcher:
     """Finds the items of a test set in texts."""
 
@@ -72,11 +85,11 @@ class Matcher:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             item = level(text)
-            if len(item) < MIN_ITEM_CHARS:
+            if len(item.split()) < MIN_ITEM_WORDS and len(item) < MIN_ITEM_CHARS:
                 if item:
                     self.whole.setdefault(item, []).append(item_id)
                 continue
-            errors = int(len(item) * error_rate)
+            errors = int(len(item) * error_rate) if len(item) >= MIN_ITEM_CHARS else 0
             cuts = [len(item) * i // (errors + 1) for i in range(errors + 2)]
             for start, stop in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(item[start:stop], []).append((len(self.items), stop))
@@ -102,7 +115,10 @@ class Matcher:
                     continue
                 tried.add((number, start))
                 if text.startswith(item, max(start, 0)) and start >= 0:
-                    found[item_id] = 0
+                    if len(item) >= MIN_ITEM_CHARS or _is_whole(text, start, start + len(item)):
+                        found[item_id] = 0
+                    continue
+                if not errors:
                     continue
                 near = text[max(0, start - errors) : start + len(item) + errors]
                 edits = distance(item, near, errors, masks)
@@ -111,27 +127,23 @@ class Matcher:
         return sorted(found.items())
 
 
-def matches(text: str | Column, items: DataFrame, item_id: str = "item_id", item: str = "text") -> Column:
-    """The items that a text contains: ``array<struct<item_id,errors>>``, by item.
-
-    Null and empty texts and items match nothing.  A test set of more than
-    :data:`BLOCK_CHARS` characters is collected and broadcast block by block.
-    """
-    context = items.sparkSession.sparkContext
+def _item_blocks(items: DataFrame, item_id: str, item: str) -> tuple[int, Iterator[Broadcast]]:
+    """The number of blocks of a test set, and the blocks, broadcast as they are asked for."""
     wanted = items.select(F.col(item_id).cast("long").alias("id"), F.col(item).cast("string").alias("text"))
-    wanted = wanted.where("id is not null and text is not null")
-    chars = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = -(-chars // BLOCK_CHARS) or 1
-    column = F.col(text) if isinstance(text, str) else text
-    found = []
-    for block in range(n_blocks):
-        rows = wanted.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block)
-        shipped = context.broadcast([(row.id, row.text) for row in rows.distinct().toLocalIterator()])
-        found.append(_match_column(shipped)(column.cast("string")))
-    return found[0] if n_blocks == 1 else F.array_sort(F.concat(*found))
-
-
-def _match_column(shipped):
+    wanted = wanted.where("id is not null and text is not null").distinct()
+    size = -(-(wanted.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) or 1
+
+    def blocks() -> Iterator[Broadcast]:
+        for block in range(size):
+            rows = wanted.where(F.pmod(F.xxhash64("id"), F.lit(size)) == block)
+            yield items.sparkSession.sparkContext.broadcast([(row.id, row.text) for row in rows.toLocalIterator()])
+
+    return size, blocks()
+
+
+def matches(text: Column, shipped: Broadcast) -> Column:
+    """The items of a block that a text contains: ``array<struct<item_id,errors>>``, by item."""
+
     @F.arrow_udf("array<struct<item_id:bigint,errors:int>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(shipped.value)
@@ -140,15 +152,36 @@ def _match_column(shipped):
             found = (matcher.find(value.as_py()) for value in batch)
             yield pa.array([[{"item_id": i, "errors": e} for i, e in pairs] for pairs in found], kind)
 
-    return find
-
+    return find(text.cast("string"))
 
-def contaminated(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document and item it contains: ``doc_id``, ``item_id``, ``errors``."""
-    found = documents.select(F.col(doc_id).alias("doc_id"), F.explode(matches(text, items)).alias("match"))
-    return found.select("doc_id", "match.item_id", "match.errors")
 
+def contaminated(
+    documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item: str = "text"
+) -> DataFrame:
+    """One row per document and item it contains: ``doc_id``, ``item_id``, ``errors``.
 
-def keep_clean(documents: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    Null and empty texts and items match nothing.  Items with the same id are one.
+    """
+    size, blocks = _item_blocks(items, item_id, item)
+    result = None
+    for shipped in blocks:
+        found = documents.select(F.col(doc_id).alias("doc_id"), F.explode(matches(F.col(text), shipped)).alias("match"))
+        found = found.select("doc_id", "match.item_id", "match.errors")
+        if size > 1:
+            ensure_checkpoint_dir(documents.sparkSession)
+            found = found.checkpoint()
+            shipped.destroy()
+        result = result.unionByName(found) if result else found
+    return result
+
+
+def keep_clean(documents: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
     """Only the documents that contain no item, with their columns as they are."""
-    return documents.where(F.size(matches(text, items)) == 0)
+    size, blocks = _item_blocks(items, item_id, item)
+    for shipped in blocks:
+        documents = documents.where(F.size(matches(F.col(text), shipped)) == 0)
+        if size > 1:
+            ensure_checkpoint_dir(documents.sparkSession)
+            documents = documents.checkpoint()
+            shipped.destroy()
+    return documents
