@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
-#: Characters of rule text that every executor's workers hold as one trie.
-MAX_RULE_CHARS = 100_000_000
+#: Characters of rule text that every worker holds as one trie, in about 100 MB.
+#: Larger lists are joined.
+MAX_RULE_CHARS = 3_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -106,17 +107,25 @@ class RuleTrie:
         return best
 
 
-def with_verdicts(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW, url: str = "url") -> DataFrame:
+def _size(rules: DataFrame) -> int:
+    return rules.agg(F.sum(F.length("pattern"))).first()[0] or 0
+
+
+def with_verdicts(pages: DataFrame, rules: Iterable[Rule] | DataFrame, default: str = ALLOW, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict``; columns so named are replaced.
 
     A URL that no rule fits gets a null rule and the ``default`` verdict; so does
-    a null URL or one without ``://``, whose host and path are empty.  The rules
-    are held by every worker, so lists beyond :data:`MAX_RULE_CHARS` are refused.
+    a null URL or one without ``://``, whose host and path are empty.  Rules come as
+    a list, or as a table with the columns ``verdict`` and ``pattern``.  A table
+    beyond :data:`MAX_RULE_CHARS` is joined, not broadcast.
     """
-    rules = [Rule(*rule) for rule in rules]
-    if (size := sum(len(r.pattern) for r in rules)) > MAX_RULE_CHARS:
-        raise ValueError(f"the rules have {size} characters; {MAX_RULE_CHARS} is the most that is broadcast")
-    shipped = pages.sparkSession.sparkContext.broadcast(rules)
+    source = F.col(url).cast("string")
+    pages = pages.withColumns({"host": host(source), "path": path(source)})
+    if isinstance(rules, DataFrame):
+        if _size(rules) > MAX_RULE_CHARS:
+            return _joined_verdicts(pages, rules, default)
+        rules = rules.select("verdict", "pattern").where("pattern is not null").toLocalIterator()
+    shipped = pages.sparkSession.sparkContext.broadcast([Rule(*rule) for rule in rules])
 
     @F.arrow_udf("struct<rule:string,verdict:string>")
     def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -131,7 +140,30 @@ def with_verdicts(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW,
                 ["rule", "verdict"],
             )
 
-    source = F.col(url).cast("string")
-    judged = pages.withColumns({"host": host(source), "path": path(source)})
-    judged = judged.withColumn("verdict", judge("host", "path"))
+    judged = pages.withColumn("verdict", judge("host", "path"))
     return judged.withColumns({"rule": F.col("verdict.rule"), "verdict": F.col("verdict.verdict")})
+
+
+def _joined_verdicts(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+    """The same verdicts from a join of the distinct hosts and paths with the rules.
+
+    Rules meet a URL by host suffix and by whole path segments, so a key has few
+    rules.  No more segments are tried than the longest rule has.
+    """
+    name, slash = F.split_part("pattern", F.lit("/"), F.lit(1)), F.locate("/", "pattern")
+    start = F.when(slash > 0, F.substring("pattern", slash, F.length("pattern"))).otherwise("")
+    keyed = rules.where("pattern is not null").select(
+        "verdict", "pattern", F.translate(name, _UPPER, _LOWER).alias("suffix"), start.alias("start"), F.regexp_extract(start, "(?s)^(.*/)?", 0).alias("segments")
+    )
+    depth = keyed.agg(F.max(F.size(F.split("segments", "/")))).first()[0] or 1
+    labels, parts = F.split("host", r"\."), F.slice(F.split("path", "/"), 1, depth)
+    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    whole = F.filter(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/")), lambda p: F.startswith("path", F.concat(p, F.lit("/"))))
+    prefixes = F.array_distinct(F.concat(F.array(F.lit("")), F.transform(whole, lambda p: F.concat(p, F.lit("/")))))
+    urls = pages.select("host", "path").distinct().withColumn("suffix", F.explode(suffixes)).withColumn("segments", F.explode(prefixes))
+    fitting = urls.join(keyed, ["suffix", "segments"]).where(F.startswith("path", F.col("start")))
+    rank = F.struct(F.size(F.split("suffix", r"\.")), F.length("start"), (F.col("verdict") == BLOCK), F.col("pattern").alias("rule"), "verdict")
+    best = fitting.groupBy("host", "path").agg(F.max(rank).alias("best")).select("host", "path", "best.rule", "best.verdict")
+    judged = pages.drop("rule", "verdict").join(best, ["host", "path"], "left")
+    names = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    return judged.select(*[F.col(f"`{c}`") for c in names], "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
