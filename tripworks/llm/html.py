@@ -11,6 +11,7 @@ holds the rest of the article, and each page is extracted again by that path.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.urls import host
+from tripworks.operators.broadcast import bounded_broadcast
+from tripworks.session import ensure_checkpoint_dir
 
 # Elements whose content is never shown as text.
 _HIDDEN = ("script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title")
@@ -47,7 +50,10 @@ _BOILERPLATE_WORDS = frozenset(
     " promo promoted related reply replies respond share sharing sidebar social sponsor sponsored subscribe"
     " toolbar widget widgets complementary contentinfo banner".split()
 )
+#: ``has-sidebar`` and ``no-comments`` tell of a page's layout, not of what they mark.
+_LAYOUT_WORDS = frozenset("has no with without is not hide hidden show".split())
 _WORD = re.compile(r"[a-z]+")
+_ARTICLE = re.compile(r"(?:^|>)article\b")
 
 
 class Block(NamedTuple):
@@ -58,17 +64,23 @@ class Block(NamedTuple):
     link_chars: int
 
 
-def _name(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's part of the path, and whether it is boilerplate."""
-    if not attributes:
-        return tag, tag in _BOILERPLATE_TAGS
-    first, skipped = "", tag in _BOILERPLATE_TAGS
-    for kind, *values in _CLASS.findall(attributes):
+def _marks_boilerplate(name: str) -> bool:
+    words = _WORD.findall(name)
+    return not _BOILERPLATE_WORDS.isdisjoint(words) and _LAYOUT_WORDS.isdisjoint(words)
+
+
+def _name(tag: str, attributes: str, path: str = "") -> tuple[str, bool]:
+    """An element's part of the path, and whether it is boilerplate.
+
+    The header of an article holds its headline, so it is not.
+    """
+    first, skipped = "", tag in _BOILERPLATE_TAGS and not (tag == "header" and _ARTICLE.search(path))
+    for kind, *values in _CLASS.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         if kind.lower() == "class" and value.split():
             first = "." + _NUMBER.sub("#", value.split()[0])
         if tag not in ("html", "body", "article", "main"):
-            skipped = skipped or not _BOILERPLATE_WORDS.isdisjoint(_WORD.findall(value))
+            skipped = skipped or any(map(_marks_boilerplate, value.split()))
     return tag + first, skipped
 
 
@@ -114,8 +126,8 @@ def blocks(page: str) -> list[Block]:
         if tag in _TEXT_BLOCKS or tag in _VOID:
             continue
         if not closing:
-            name, skipped = _name(tag, token[4])
             _, path, inherited = stack[-1]
+            name, skipped = _name(tag, token[4], path)
             stack.append((tag, f"{path}>{name}" if path else name, skipped or inherited))
         else:
             for depth in range(len(stack) - 1, 0, -1):
@@ -174,15 +186,20 @@ def text_within(found: list[Block], path: str | None) -> str:
 def host_paths(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """The winning container path of each host, widened as on most of its pages: ``host``, ``path``, ``votes``."""
 
-    def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [blocks(value.as_py() or "") for value in batch]
-            best = [best_container(page) for page in found]
-            wide = [widened(page, path) for page, path in zip(found, best, strict=True)]
-            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(wide, pa.string())], ["path", "wide"])
-
-    votes = pages.select(host(F.col(url).cast("string")).alias("host"), F.arrow_udf(vote, "struct<path:string,wide:string>")(F.col(page).cast("string")).alias("vote"))
-    counted = votes.select("host", "vote.*").where("path is not null").groupBy("host", "path", "wide").agg(F.count("*").alias("votes"))
+            votes: Counter[tuple[str, str, str]] = Counter()
+            for name, source in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found = blocks(source.as_py() or "")
+                if path := best_container(found):
+                    votes[name, path, widened(found, path)] += 1
+            names, paths, wide = zip(*votes, strict=True) if votes else ((), (), ())
+            columns = [*(pa.array(c, pa.string()) for c in (names, paths, wide)), pa.array(votes.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "path", "wide", "votes"])
+
+    sources = pages.select(host(F.col(url).cast("string")).alias("host"), F.col(page).cast("string").alias("page"))
+    counted = sources.mapInArrow(vote, "host string, path string, wide string, votes bigint")
+    counted = counted.groupBy("host", "path", "wide").agg(F.sum("votes").alias("votes"))
     counted = counted.groupBy("host", "path").agg(F.sum("votes").alias("votes"), F.max(F.struct("votes", "wide")).alias("most"))
     best = counted.groupBy("host").agg(F.max(F.struct("votes", "path", "most.wide")).alias("best"))
     return best.select("host", F.col("best.wide").alias("path"), "best.votes")
@@ -205,6 +222,8 @@ def with_main_text(pages: DataFrame, url: str = "url", page: str = "html", into:
             yield pa.array(texts, pa.string())
 
     winners = host_paths(pages, url, page).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
+    ensure_checkpoint_dir(pages.sparkSession)
+    winners = bounded_broadcast(winners.checkpoint())
     main: Column = F.arrow_udf(extract, "string")(F.col("row")[page].cast("string"), F.col("_path"))
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"), host(F.col(url).cast("string")).alias("_host"))
     joined = rows.join(winners, "_host", "left").select("row", main.alias("found"))
