@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = ("yellow_trips", "legacy_trips", "zone_centroids", "zone_boxes", "zone_points")
+SOURCE_TABLES = ("yellow_trips", "legacy_trips", "zone_centroids", "zone_boxes", "zone_points", "fine_zones")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

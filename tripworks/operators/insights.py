@@ -270,3 +270,14 @@ def fare_per_km_by_zone(gold: DataFrame) -> DataFrame:
         exact.rounded_ratio(F.col("_cents") * F.lit(exact.DISTANCE_UNITS_PER_KM), F.col("_units") * F.lit(100))
         .alias("fare_per_km"),
     )
+
+
+def peak_zone_pairs(trips: DataFrame) -> DataFrame:
+    """The busiest pair of known pickup and dropoff zones in each hour of the day.
+
+    On a tie the first pickup zone wins, then the first dropoff zone.
+    """
+    known = trips.where((F.col("pickup_zone") != UNKNOWN_ZONE) & (F.col("dropoff_zone") != UNKNOWN_ZONE))
+    pairs = known.groupBy("hour_of_day", "pickup_zone", "dropoff_zone").agg(F.count("*").alias("trips"))
+    best = Window.partitionBy("hour_of_day").orderBy(F.desc("trips"), "pickup_zone", "dropoff_zone")
+    return pairs.withColumn("place", F.row_number().over(best)).where("place = 1").drop("place")

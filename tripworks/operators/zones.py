@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.geo import box_contains, grid_cell
-from tripworks.operators.broadcast import bounded_broadcast
+from tripworks.operators.broadcast import DEFAULT_MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast, is_small
 
 UNKNOWN_ZONE = "Desconocida"
 
@@ -32,6 +32,8 @@ GRID_SIDES = tuple(8.0**n for n in range(-6, 3))
 # A box is indexed on the finest grid that cuts its longer side into this many
 # cells at most.  Large boxes therefore never coarsen the grid of small ones.
 CELLS_PER_BOX_SIDE = 16
+# A box in a cell, without its name.
+_BOX_BYTES = 120
 
 _BOX_FIELDS = ("min_longitude", "max_longitude", "min_latitude", "max_latitude")
 
@@ -112,13 +114,27 @@ class ZoneIndex:
 
     def __init__(self, boxes: DataFrame, cell_degrees: float | None = None):
         if cell_degrees:
-            self.grids = [_grid(boxes, cell_degrees)]
+            self.grids = [_grid(boxes, cell_degrees, is_small(boxes))]
         else:
-            sides = used_sides(boxes) or [GRID_SIDES[0]]
-            self.grids = [_grid(boxes.where(grid_side() == side), side) for side in sides]
+            self.grids = [_grid(boxes.where(grid_side() == side), side, small) for side, small in _grid_sizes(boxes).items()]
 
 
-def _grid(boxes: DataFrame, side: float) -> Grid:
+def _grid_sizes(boxes: DataFrame) -> dict[float, bool]:
+    """The grids that the boxes need, and whether each is small enough to broadcast.
+
+    Bounded by the number of cells that the boxes touch, counted in one pass over the
+    boxes; no grid is built for it.
+    """
+    side = grid_side()
+    width, height = (F.floor(F.col(f"max_{c}") / side) - F.floor(F.col(f"min_{c}") / side) + 1 for c in ("longitude", "latitude"))
+    cells = F.greatest(width, F.lit(0)) * F.greatest(height, F.lit(0))
+    size = cells * (_BOX_BYTES + F.coalesce(F.octet_length("zone_name"), F.lit(0)))
+    found = boxes.groupBy(side.alias("side")).agg(F.sum(cells).alias("cells"), F.sum(size).alias("bytes")).orderBy("side").collect()
+    small = {r["side"]: (r["cells"] or 0) <= DEFAULT_MAX_BROADCAST_ROWS and (r["bytes"] or 0) <= DEFAULT_MAX_BROADCAST_BYTES for r in found}
+    return small or {GRID_SIDES[0]: True}
+
+
+def _grid(boxes: DataFrame, side: float, small: bool) -> Grid:
     # Grouped by the join key alone, so that Spark can leave out a join whose
     # zone nobody reads.
     grouped = box_cells(boxes, side).groupBy("cell").agg(
@@ -128,7 +144,8 @@ def _grid(boxes: DataFrame, side: float) -> Grid:
     )
     if not math.log2(side).is_integer():
         raise ValueError(f"the cell side must be a power of two, not {side}")
-    return Grid(side, bounded_broadcast(_settle(grouped, side).drop("cell_x", "cell_y")))
+    table = _settle(grouped, side).drop("cell_x", "cell_y")
+    return Grid(side, F.broadcast(table) if small else table)
 
 
 def _settle(grouped: DataFrame, cell_degrees: float) -> DataFrame:

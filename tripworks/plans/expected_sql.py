@@ -408,7 +408,100 @@ FARE_PER_KM_BY_ZONE_SQL = _over_gold(f"""SELECT pickup_zone, {TRIPS} AS trips, {
     {_rounded(f"sum({CENTS}) * 1000000000", f"sum({KM_UNITS}) * 100")} AS fare_per_km
 FROM gold GROUP BY pickup_zone""")
 
+FLEET_IN_USE_SQL = _over_gold("""SELECT hour_start, CAST(max(busy) AS BIGINT) AS peak_trips, arg_max(moment, (busy, -epoch_us(moment))) AS peak_time,
+    any_value(mean_trips) AS mean_trips
+FROM (
+    SELECT hour_start, moment, sum(sum(change)) OVER (PARTITION BY hour_start ORDER BY moment) AS busy,
+        any_value(mean_trips) AS mean_trips
+    FROM (
+        SELECT hour_start, unnest([greatest(pickup_datetime, hour_start), least(dropoff_datetime, hour_start + INTERVAL 1 HOUR)]) AS moment,
+            unnest([1, -1]) AS change,
+            sum(epoch_us(least(dropoff_datetime, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(pickup_datetime, hour_start)))
+                OVER (PARTITION BY hour_start) / 3600000000.0 AS mean_trips
+        FROM (
+            SELECT pickup_datetime, dropoff_datetime,
+                unnest(generate_series(date_trunc('hour', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start
+            FROM gold
+        )
+    )
+    GROUP BY hour_start, moment
+)
+GROUP BY hour_start""")
+
+ZONE_TAXI_BALANCE_SQL = _over_gold("""SELECT zone, hour_start, CAST(sum(departure) AS BIGINT) AS departures, CAST(sum(1 - departure) AS BIGINT) AS arrivals,
+    CAST(sum(sum(1 - 2 * departure)) OVER (PARTITION BY zone ORDER BY hour_start) AS BIGINT) AS balance
+FROM (
+    SELECT pickup_zone AS zone, date_trunc('hour', pickup_datetime) AS hour_start, 1 AS departure FROM gold
+    UNION ALL SELECT dropoff_zone, date_trunc('hour', dropoff_datetime), 0 FROM gold
+)
+GROUP BY zone, hour_start""")
+
+_SPEED_COLUMNS = ", ".join(f"speeds[({p} * trips + 99) // 100] AS speed_p{p:02d}" for p in (5, 25, 50, 75, 95, 99))
+TRIP_SPEED_PROFILE_SQL = _over_gold(f"""SELECT hour_of_day, trips, {_SPEED_COLUMNS}, speeds[trips] AS speed_max
+FROM (
+    SELECT hour_of_day, {TRIPS} AS trips, list_sort(list(trip_distance_km / (trip_duration_min / 60.0))) AS speeds
+    FROM gold GROUP BY hour_of_day
+)""")
+
+PEAK_ZONE_PAIRS_SQL = _over_gold(f"""SELECT hour_of_day, pickup_zone, dropoff_zone, {TRIPS} AS trips
+FROM gold WHERE pickup_zone <> {UNKNOWN} AND dropoff_zone <> {UNKNOWN}
+GROUP BY hour_of_day, pickup_zone, dropoff_zone
+QUALIFY row_number() OVER (PARTITION BY hour_of_day ORDER BY count(*) DESC, pickup_zone, dropoff_zone) = 1""")
+
+UNCOVERED_HOTSPOTS_SQL = f"""WITH RECURSIVE {LEGACY_GOLD_CTES},
+points AS (
+    SELECT pickup_longitude AS lon, pickup_latitude AS lat FROM gold WHERE pickup_zone = {UNKNOWN}
+    UNION ALL SELECT dropoff_longitude, dropoff_latitude FROM gold WHERE dropoff_zone = {UNKNOWN}
+),
+cells AS (
+    SELECT CAST(floor(round(lon * 1000000) / 2000) AS INTEGER) AS x, CAST(floor(round(lat * 1000000) / 2000) AS INTEGER) AS y, count(*) AS n
+    FROM points WHERE lon >= -74.25 AND lon < -73.70 AND lat >= 40.50 AND lat < 40.92
+    GROUP BY ALL
+),
+busy AS (SELECT * FROM cells WHERE 1000 * n >= (SELECT sum(n) FROM cells)),
+reached AS (
+    SELECT x, y, x AS other_x, y AS other_y FROM busy
+    UNION SELECT r.x, r.y, b.x, b.y FROM reached r JOIN busy b ON abs(b.x - r.other_x) <= 1 AND abs(b.y - r.other_y) <= 1
+),
+firsts AS (SELECT x, y, min((other_x, other_y)) AS first FROM reached GROUP BY x, y)
+SELECT first[1] AS cell_x, first[2] AS cell_y, {TRIPS} AS cells, CAST(sum(n) AS BIGINT) AS points,
+    min(x) * 2000 / 1000000.0 AS min_longitude, (max(x) + 1) * 2000 / 1000000.0 AS max_longitude,
+    min(y) * 2000 / 1000000.0 AS min_latitude, (max(y) + 1) * 2000 / 1000000.0 AS max_latitude
+FROM busy JOIN firsts USING (x, y) GROUP BY first"""
+
+_PERIOD_ZONES = f"SELECT pickup_zone, {TRIPS} AS trips, {AVG_FARE} AS avg_fare, count(*) / sum(count(*)) OVER () AS share FROM gold GROUP BY pickup_zone"
+TRIP_HISTORY_BY_ZONE_SQL = f"""SELECT pickup_zone, coalesce(l.trips, 0) AS legacy_trips, coalesce(c.trips, 0) AS current_trips,
+    coalesce(l.share, CASE WHEN (SELECT count(*) FROM legacy) > 0 THEN 0.0 END) AS legacy_share,
+    coalesce(c.share, CASE WHEN (SELECT count(*) FROM current) > 0 THEN 0.0 END) AS current_share,
+    l.avg_fare AS legacy_avg_fare, c.avg_fare AS current_avg_fare
+FROM legacy l FULL JOIN current c USING (pickup_zone)"""
+TRIP_HISTORY_BY_ZONE_SQL = f"""WITH legacy AS ({_over_gold(_PERIOD_ZONES, legacy=True)}),
+current AS ({_over_gold(_PERIOD_ZONES)})
+{TRIP_HISTORY_BY_ZONE_SQL}"""
+
+_HEADERS = {
+    "demand_by_hour": "hour_of_day;trips;avg_fare",
+    "demand_by_day": "day_of_week;trips;avg_fare;day_name;is_weekend",
+    "top_zones_origin": "pickup_zone;trips;total_fare",
+    "top_zones_destination": "dropoff_zone;trips;total_fare",
+    "revenue_by_zone": "pickup_zone;total_fare;avg_fare;trips",
+    "avg_duration_by_hour": "hour_of_day;avg_duration_min;avg_distance_km;trips",
+    "avg_duration_by_zone": "pickup_zone;avg_duration_min;avg_distance_km;trips",
+    "revenue_by_payment_type": "payment_type;total_fare;avg_fare;trips",
+}
+EXPORT_REPORTS_TEXT_SQL = _with_reports("\nUNION ALL ".join(
+    f"SELECT '{name}' AS report_name, CASE WHEN count(*) > 0 THEN '{header}' END AS header, {TRIPS} AS documents FROM {name}"
+    for name, header in _HEADERS.items()
+))
+
 EXPECTED_SQL: dict[str, str] = {
+    "fleet_in_use": FLEET_IN_USE_SQL,
+    "zone_taxi_balance": ZONE_TAXI_BALANCE_SQL,
+    "trip_speed_profile": TRIP_SPEED_PROFILE_SQL,
+    "peak_zone_pairs": PEAK_ZONE_PAIRS_SQL,
+    "uncovered_hotspots": UNCOVERED_HOTSPOTS_SQL,
+    "trip_history_by_zone": TRIP_HISTORY_BY_ZONE_SQL,
+    "export_reports_text": EXPORT_REPORTS_TEXT_SQL,
     "adapt_columns": ADAPT_COLUMNS_SQL,
     "coerce_types": COERCE_TYPES_SQL,
     "decode_payment": DECODE_PAYMENT_SQL,
@@ -481,6 +574,7 @@ SILVER_TRIPS_SQL = _over_gold("SELECT * FROM silver")
 SILVER_TRIPS_LEGACY_SQL = _over_gold("SELECT * FROM silver", legacy=True)
 GOLD_TRIPS_SQL = _over_gold("SELECT * FROM gold")
 GOLD_TRIPS_LEGACY_SQL = _over_gold("SELECT * FROM gold", legacy=True)
+ZONE_ASSIGNMENT_LARGE_INDEX_SQL = GOLD_TRIPS_LEGACY_SQL.replace("zone_boxes", "fine_zones")
 
 REJECTED_TRIPS_SQL = f"""WITH {BRONZE_CTE},
 checked AS (

@@ -76,5 +76,12 @@ def gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return zones.assign_trip_zones(silver(spark, source_dir), zone_boxes(spark, source_dir))
 
 
+def gold_of(spark: SparkSession, raw: DataFrame, source_dir: str) -> DataFrame:
+    """Gold trips of another raw table, by the centroids and boxes in ``source_dir``."""
+    ensure_utc(spark)
+    bronze_trips = conform.to_bronze(raw, zone_centroids(spark, source_dir))
+    return zones.assign_trip_zones(clean.to_silver(bronze_trips), zone_boxes(spark, source_dir))
+
+
 def gold_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     return zones.assign_trip_zones(silver_legacy(spark, source_dir), zone_boxes(spark, source_dir))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tripworks import schemas
 from tripworks.functions.codes import payment_label_from_text
-from tripworks.operators import clean, conform, insights, profile, reports, sampling, zones
-from tripworks.plans import flows, refresh
+from tripworks.operators import clean, conform, distribution, fares, hotspots, insights, movement, profile, reports, sampling, zones
+from tripworks.plans import flows, history, refresh
 from tripworks.plans.refresh import Workspace
 from tripworks.session import ensure_utc
 from tripworks.sources import documents
@@ -289,15 +289,16 @@ def approx_trip_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- reports
+# Gold has the rows of silver, so reports that read no zone start from silver.
 
 def demand_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and average fare per pickup hour."""
-    return reports.demand_by_hour(flows.gold(spark, source_dir))
+    return reports.demand_by_hour(flows.silver(spark, source_dir))
 
 
 def demand_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and average fare per pickup weekday, with day names and a weekend flag."""
-    return reports.demand_by_day(flows.gold(spark, source_dir))
+    return reports.demand_by_day(flows.silver(spark, source_dir))
 
 
 def top_zones_origin(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,7 +318,7 @@ def revenue_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_duration_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean duration and distance per pickup hour."""
-    return reports.avg_duration_by_hour(flows.gold(spark, source_dir))
+    return reports.avg_duration_by_hour(flows.silver(spark, source_dir))
 
 
 def avg_duration_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,7 +328,7 @@ def avg_duration_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total fare, average fare and trips per payment label."""
-    return reports.revenue_by_payment_type(flows.gold(spark, source_dir))
+    return reports.revenue_by_payment_type(flows.silver(spark, source_dir))
 
 
 # ------------------------------------------------------------------- insights
@@ -398,12 +399,12 @@ def hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def day_hour_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and average fare per weekday and hour."""
-    return insights.day_hour_demand(flows.gold(spark, source_dir))
+    return insights.day_hour_demand(flows.silver(spark, source_dir))
 
 
 def driver_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue, duration and distance per reporting vendor."""
-    return insights.driver_summary(flows.gold(spark, source_dir))
+    return insights.driver_summary(flows.silver(spark, source_dir))
 
 
 def unknown_zone_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,8 +422,46 @@ def fare_per_km_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.fare_per_km_by_zone(flows.gold(spark, source_dir))
 
 
+def fleet_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips under way at once in each clock hour, to size the fleet."""
+    return movement.fleet_in_use(flows.silver(spark, source_dir))
+
+
+def zone_taxi_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals, departures and running balance of taxis per zone and clock hour."""
+    return movement.zone_taxi_balance(flows.gold(spark, source_dir))
+
+
+def trip_speed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of average trip speed per hour of day."""
+    return distribution.speed_profile(flows.silver(spark, source_dir))
+
+
+def fare_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip with the fare that trips of other days suggest."""
+    columns = ("pickup_datetime", "pickup_zone", "dropoff_zone", "trip_distance_km", "trip_duration_min", "fare_amount")
+    return fares.with_fare_estimates(flows.gold(spark, source_dir).select(*columns))
+
+
+def peak_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest origin and destination pair of each hour, to plan shared rides."""
+    return insights.peak_zone_pairs(flows.gold(spark, source_dir))
+
+
+def trip_history_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store legacy and current trips as one gold history; compare them per pickup zone."""
+    path = _ws(spark, source_dir, "trip_history_by_zone").gold
+    history.store_periods(flows.gold_legacy(spark, source_dir), flows.gold(spark, source_dir), path)
+    return history.compare_periods(history.read_periods(spark, path))
+
+
 # ---------------------------------------------------------------------- zones
 
+def uncovered_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Busy areas of legacy trips that no zone box covers, as candidates for new boxes."""
+    return hotspots.uncovered_hotspots(flows.gold_legacy(spark, source_dir))
+
+
 def centroid_zone_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every zone box containing each location centroid, before ranking."""
     return zones.centroid_zone_matches(flows.zone_centroids(spark, source_dir), flows.zone_boxes(spark, source_dir))
@@ -478,6 +517,14 @@ def ordered_report(spark: SparkSession, source_dir: str, name: str = "revenue_by
     return numbered
 
 
+def export_reports_text(
+    spark: SparkSession, source_dir: str, fmt: str = documents.TEXT_FORMAT, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Store the reports, then publish them as delimited text, or as the caller says."""
+    ws, _ = _stored_reports(spark, source_dir, "export_reports_text")
+    return documents.export_reports(spark, ws.reports, ws.collections, fmt, options)
+
+
 # ------------------------------------------------------------------ streaming
 
 # Bumped whenever the streamed output changes shape or rules, so a checkpoint

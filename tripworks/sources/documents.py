@@ -135,3 +135,25 @@ def publish_report_set(
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
         statuses = list(pool.map(publish, names))
     return spark.createDataFrame(statuses, PUBLISH_STATUS)
+
+
+# One line per row with a header, as spreadsheets read it.
+TEXT_FORMAT, TEXT_OPTIONS = "csv", {"sep": ";", "header": "true"}
+
+
+def export_reports(
+    spark: SparkSession, reports_root: str, target_root: str, fmt: str = TEXT_FORMAT, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Publish each stored report as text; returns its ``header`` line and ``documents``.
+
+    The options reach the storage unchanged, for writing and for counting what was
+    written.  An empty report writes nothing and has no header.
+    """
+    options = TEXT_OPTIONS if options is None else options
+    published = publish_report_set(spark, reports_root, target_root, fmt=fmt, options=options).collect()
+
+    def first_line(name: str) -> str:
+        return spark.read.text(collection_path(target_root, name)).first()["value"]
+
+    rows = [(r["report_name"], first_line(r["report_name"]) if r["documents"] else None, r["documents"]) for r in published]
+    return spark.createDataFrame(rows, "report_name string, header string, documents bigint")

@@ -101,8 +101,21 @@ def read_optional_source(
 
 
 def scan_dimension_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a dimension kept as CSV with a header row, typed by ``schema``."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read a dimension kept as CSV with a header row, typed by ``schema``.
+
+    Columns are found by their header names, in any order; other columns are left
+    out, and missing ones are named in an error.  An empty field is null.
+    """
+    text = spark.read.option("header", True).csv(path)
+    require_columns(text.columns, schema.fieldNames(), path)
+    return text.select(*[F.trim(F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def scan_dimension(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a dimension from Parquet, or from CSV if the path ends in ``.csv``."""
+    if path.rstrip("/").endswith(".csv"):
+        return scan_dimension_csv(spark, path, schema)
+    return scan_parquet(spark, path, schema, required=schema.fieldNames())
 
 
 def _file_system(spark: SparkSession, path: str):

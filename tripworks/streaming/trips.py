@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripworks import schemas
 from tripworks.operators import clean, conform, reports, zones
@@ -33,15 +34,19 @@ def read_trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     """Raw location-ID trips at ``path`` as a stream, with the declared schema.
 
     ``path`` is a folder that receives new Parquet files, or a single file;
-    a single file is streamed as the only matching file of its folder.
+    a single file is streamed as the only matching file of its folder.  Integers
+    may be stored 32 or 64 bits wide; those out of the declared range become null.
     """
-    reader = spark.readStream.schema(schemas.YELLOW_TRIPS)
+    wide = [T.StructField(f.name, T.LongType() if f.dataType == T.IntegerType() else f.dataType) for f in schemas.YELLOW_TRIPS]
+    reader = spark.readStream.schema(T.StructType(wide))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    return stream.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.YELLOW_TRIPS])
 
 
 def _batch_sequence(epoch_id: int):
