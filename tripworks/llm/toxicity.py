@@ -120,11 +120,11 @@ def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> Mod
         gram_documents(labelled, text, label)
         .where(F.abs(ratio) / error >= MIN_SIGNIFICANCE)
         .select("gram", ratio.alias("ratio"))
-        .orderBy("gram")
         .toArrow()
     )
-    grams = chosen.column("gram").to_numpy().astype(np.uint64)
-    ratios = chosen.column("ratio").to_numpy()
+    order = np.argsort(chosen.column("gram").to_numpy())  # sorting in Spark would count everything twice
+    grams = chosen.column("gram").to_numpy()[order].astype(np.uint64)
+    ratios = chosen.column("ratio").to_numpy()[order]
     if not len(grams):
         return Model(grams, np.zeros(0), float(np.log(toxic / other)))
     shipped = spark.sparkContext.broadcast(grams)
