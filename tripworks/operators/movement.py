@@ -60,3 +60,31 @@ def zone_taxi_balance(trips: DataFrame) -> DataFrame:
     hourly = events.groupBy("zone", "hour_start").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     so_far = Window.partitionBy("zone").orderBy("hour_start")
     return hourly.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+
+
+def _chains(parts: DataFrame, minutes: int, *group: str) -> DataFrame:
+    """Join parts of a group whose gap in time is at most ``minutes``."""
+    in_time = Window.partitionBy(*group).orderBy("first")
+    gap = F.unix_micros("first") - F.lag(F.unix_micros("last")).over(in_time)
+    parts = parts.withColumn("breaks", (gap > minutes * 60_000_000).cast("int"))
+    parts = parts.withColumn("chain", F.sum(F.coalesce("breaks", F.lit(0))).over(in_time))
+    return parts.groupBy(*group, "chain").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips"))
+
+
+def shareable_trips(trips: DataFrame, minutes: int = 5) -> DataFrame:
+    """Trips of one or two passengers per pair of zones, and how many pairs could share a taxi.
+
+    Two trips can share when they have the same two points and start at most ``minutes``
+    apart; each shares with one other at most.  Trips with a null coordinate are left
+    out, and a trip reported twice counts once.  In a chain of trips without a longer gap,
+    pairing neighbours is best, which leaves out one trip at most.  Chains are built
+    per hour first, then joined across hours, so that no task has to sort all trips between two points.
+    """
+    zones = ("pickup_zone", "dropoff_zone")
+    points = [f"{side}_{c}" for side in ("pickup", "dropoff") for c in ("longitude", "latitude")]
+    once = trips.where(F.col("passenger_count").isin(1, 2)).dropna(subset=points).drop("trip_id").distinct()
+    moment = F.col("pickup_datetime")
+    moments = once.groupBy(*zones, *points, moment.alias("first"), moment.alias("last")).agg(F.count("*").alias("trips"))
+    hourly = _chains(moments.withColumn("hour", F.date_trunc("hour", "first")), minutes, *zones, *points, "hour")
+    chains = _chains(hourly.drop("chain"), minutes, *zones, *points)
+    return chains.groupBy(*zones).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_rides"))

@@ -448,6 +448,23 @@ FROM gold WHERE pickup_zone <> {UNKNOWN} AND dropoff_zone <> {UNKNOWN}
 GROUP BY hour_of_day, pickup_zone, dropoff_zone
 QUALIFY row_number() OVER (PARTITION BY hour_of_day ORDER BY count(*) DESC, pickup_zone, dropoff_zone) = 1""")
 
+SHAREABLE_TRIPS_SQL = _over_gold("""SELECT pickup_zone, dropoff_zone, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(trips // 2) AS BIGINT) AS shared_rides
+FROM (
+    SELECT pickup_zone, dropoff_zone, count(*) AS trips
+    FROM (
+        SELECT *, sum(breaks) OVER (PARTITION BY pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude
+            ORDER BY pickup_datetime) AS chain
+        FROM (
+            SELECT *, CAST(pickup_datetime - lag(pickup_datetime) OVER (PARTITION BY pickup_longitude, pickup_latitude,
+                dropoff_longitude, dropoff_latitude ORDER BY pickup_datetime) > INTERVAL 5 MINUTE AS INTEGER) AS breaks
+            FROM (SELECT DISTINCT * FROM gold)
+            WHERE passenger_count IN (1, 2) AND pickup_longitude + pickup_latitude + dropoff_longitude + dropoff_latitude IS NOT NULL
+        )
+    )
+    GROUP BY pickup_zone, dropoff_zone, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, coalesce(chain, 0)
+)
+GROUP BY pickup_zone, dropoff_zone""")
+
 UNCOVERED_HOTSPOTS_SQL = f"""WITH RECURSIVE {LEGACY_GOLD_CTES},
 points AS (
     SELECT pickup_longitude AS lon, pickup_latitude AS lat FROM gold WHERE pickup_zone = {UNKNOWN}
@@ -499,6 +516,7 @@ EXPECTED_SQL: dict[str, str] = {
     "zone_taxi_balance": ZONE_TAXI_BALANCE_SQL,
     "trip_speed_profile": TRIP_SPEED_PROFILE_SQL,
     "peak_zone_pairs": PEAK_ZONE_PAIRS_SQL,
+    "shareable_trips": SHAREABLE_TRIPS_SQL,
     "uncovered_hotspots": UNCOVERED_HOTSPOTS_SQL,
     "trip_history_by_zone": TRIP_HISTORY_BY_ZONE_SQL,
     "export_reports_text": EXPORT_REPORTS_TEXT_SQL,

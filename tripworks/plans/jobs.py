@@ -14,12 +14,14 @@ aggregation per task and one small shuffle.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks import schemas
 from tripworks.functions.codes import payment_label_from_text
-from tripworks.operators import clean, conform, distribution, fares, hotspots, insights, movement, profile, reports, sampling, zones
+from tripworks.operators import clean, conform, distribution, fares, forecast, hotspots, insights, movement, profile, reports, sampling, stands, zones
 from tripworks.plans import flows, history, refresh
 from tripworks.plans.refresh import Workspace
 from tripworks.session import ensure_utc
@@ -448,6 +450,21 @@ def peak_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.peak_zone_pairs(flows.gold(spark, source_dir))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, first_day: date = date(2026, 3, 25)) -> DataFrame:
+    """Expected trips per pickup zone and clock hour of a week, beside the actual ones."""
+    return forecast.forecast_week(flows.gold(spark, source_dir), first_day)
+
+
+def shareable_trips(spark: SparkSession, source_dir: str, minutes: int = 5) -> DataFrame:
+    """How many pairs of trips could have shared a taxi, per pair of zones."""
+    return movement.shareable_trips(flows.gold(spark, source_dir), minutes)
+
+
+def taxi_stands(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
+    """Positions for taxi stands near the pickups of legacy trips."""
+    return stands.taxi_stands(flows.silver_legacy(spark, source_dir), count)
+
+
 def trip_history_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store legacy and current trips as one gold history; compare them per pickup zone."""
     path = _ws(spark, source_dir, "trip_history_by_zone").gold
