@@ -6,6 +6,7 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import diff, duckdb_rows, spark_rows
@@ -13,6 +14,7 @@ from tripworks import schemas
 from tripworks.operators import distribution
 from tripworks.plans import flows, history, jobs, stages
 from tripworks.plans.expected_sql import ZONE_ASSIGNMENT_LARGE_INDEX_SQL
+from tripworks.sources import layers
 from tripworks.sources.tables import MissingColumnsError, scan_dimension_csv
 from tripworks.streaming import trips
 
@@ -96,3 +98,15 @@ def test_quantiles_are_values_of_rows(spark):
 def test_zones_from_thousands_of_boxes(spark, tiny_dir):
     expected = duckdb_rows(tiny_dir, ZONE_ASSIGNMENT_LARGE_INDEX_SQL)
     assert diff(spark_rows(jobs.zone_assignment_large_index(spark, tiny_dir)), expected, ignore=("trip_id",)) is None
+
+
+def test_folders_are_filled_without_sorting_the_rows_of_a_task(spark, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(layers, "OPEN_FOLDERS", 5)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(setting)), write(self, path)))
+    rows = spark.range(0, 900, 1, 1).withColumn("day", F.col("id") % 9)
+    assert layers.write_layer(rows, str(tmp_path / "days"), partition_by=("day",))["rows"] == 900
+    assert seen == ["5"] and spark.conf.get(setting) == before
+    stored = spark.read.parquet(str(tmp_path / "days"))
+    assert sorted((r.id, r.day) for r in stored.collect()) == [(i, i % 9) for i in range(900)]
