@@ -276,6 +276,15 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent,
     assert got == _groups(rows, words, percent)
 
 
+def test_a_task_holds_a_bounded_number_of_shingles(monkeypatch):
+    monkeypatch.setattr(jaccard, "_HELD", 1000)
+    monkeypatch.setattr(texts.blocks, "__defaults__", (1 << 10,))
+    made = pa.array([" ".join(f"w{i}-{j}" for j in range(50)).encode() for i in range(200)])
+    portions = list(jaccard._distinct_sets(iter([pa.record_batch([made], ["text"])]), 3, len))
+    assert sum(len(p) for p in portions) == 200
+    assert all(sum(map(len, p.values())) < 1300 for p in portions)
+
+
 def test_similar_documents_of_odd_rows(spark, odd):
     rows = jaccard.similar_documents(odd).orderBy("doc_id").collect()
     assert [(r.doc_id, r.n_shingles, r.component_id) for r in rows] == [

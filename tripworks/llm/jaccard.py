@@ -26,7 +26,7 @@ together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +46,16 @@ _SPARE_RANGES = 0.2
 #: A shingle is common if this many of about as many documents have it.  That only
 #: steers the grouping: common shingles do not count as a reason to compare.
 _COMMON, _LOOKED_AT = 3, 1 << 14
+#: Shingles or keys that a task holds before it passes them on.
+_HELD = 1 << 20
+#: Bits of a range's key.  The others are zero, so that keys take less room on disk.
+_KEY_BITS = 48
 #: Documents of a group that one task compares with each other, and how many of the
 #: group's documents (one in so many of a block) stand in all of its blocks.
 BLOCK_DOCUMENTS, BLOCK_PER_PIVOT = 2000, 10
 #: Nodes up to this size together are broadcast to their texts, and the most that a node
 #: takes without its list of blocks.
-MAX_BROADCAST_BYTES, _NODE_BYTES = 32 << 20, 80
+MAX_BROADCAST_BYTES, _NODE_BYTES = 128 << 20, 80
 
 _EMPTY = 0
 
@@ -93,6 +97,11 @@ def _size_class(size: int) -> int:
     return int(np.log(size) / np.log(_CLASS_RATIO))
 
 
+def _classes(size: int, percent: int) -> range:
+    """The size classes in which a set can be the smaller or equal one of two similar sets."""
+    return range(_size_class(size), _size_class(size * 100 // percent) + 1)
+
+
 def _ranges(size_class: int, percent: int) -> tuple[int, int]:
     """In how many ranges sets of a size class are cut, and how many are to spare.
 
@@ -104,6 +113,11 @@ def _ranges(size_class: int, percent: int) -> tuple[int, int]:
     return needed + spare, spare
 
 
+def _key_count(size: int, percent: int) -> int:
+    """About how many keys a set of this size has."""
+    return sum(count - spare for count, spare in (_ranges(c, percent) for c in _classes(size, percent)))
+
+
 def range_keys(shingles: np.ndarray, percent: int, common: texts.HashTable | None = None) -> np.ndarray:
     """Hashes of what the ranges of a set hold; similar sets have one in common.
 
@@ -117,7 +131,7 @@ def range_keys(shingles: np.ndarray, percent: int, common: texts.HashTable | Non
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(texts.mix(shingles))])
     is_rare = np.ones(size, bool) if common is None else common.find(shingles) < 0
     rare = np.concatenate([[0], np.cumsum(is_rare)])
-    for size_class in range(_size_class(size), _size_class(size * 100 // percent) + 1):
+    for size_class in _classes(size, percent):
         count, spare = _ranges(size_class, percent)
         bounds = (np.arange(1, count) * (2.0**64 / count)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(shingles, bounds), [size]])
@@ -128,6 +142,26 @@ def range_keys(shingles: np.ndarray, percent: int, common: texts.HashTable | Non
     return np.concatenate(keys)
 
 
+def _distinct_sets(batches: Iterator[pa.RecordBatch], words: int, count: Callable[[np.ndarray], int]) -> Iterator[dict[int, np.ndarray]]:
+    """The different sets of a task's texts by node, some at a time.
+
+    A portion ends once ``count``, summed over its sets, exceeds what a task holds.
+    """
+    portion, held = {}, 0
+    for batch in batches:
+        for block in texts.blocks(batch.column(0)):
+            for shingles in shingle_sets(block, words):
+                node = _node(shingles)
+                if node != _EMPTY and node not in portion:
+                    portion[node] = shingles
+                    held += count(shingles)
+            if held >= _HELD:
+                yield portion
+                portion, held = {}, 0
+    if portion:
+        yield portion
+
+
 def _common_shingles(documents: DataFrame, text: str, words: int) -> np.ndarray:
     """Shingles that many documents share, estimated from about 2^14 documents."""
 
@@ -144,50 +178,40 @@ def _common_shingles(documents: DataFrame, text: str, words: int) -> np.ndarray:
     return found.column(0).to_numpy().view(np.uint64) if len(found) else np.zeros(0, np.uint64)
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - _KEY_BITS)).view(np.int64)
+
+
 def _candidate_links(documents: DataFrame, text: str, words: int, percent: int, common: Broadcast) -> DataFrame:
     """Links (``node``, ``hub``) that bring all possibly similar sets together.
 
-    The sets of a task that share keys are first linked to the smallest of them, which
-    then stands for all their keys.  So a key reaches the shuffle once per task, however
-    many documents have it, and a group of copies is one node per task there.
+    The sets that a task holds and that share keys are first linked to the smallest of
+    them, which then stands for all their keys.  So a key reaches the shuffle once,
+    however many of these have it, and a group of copies is one node there.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = texts.HashTable(common.value)
-        for batch in batches:
-            keys, nodes, seen = [], [], set()
-            for block in texts.blocks(batch.column(0)):
-                for shingles in shingle_sets(block, words):
-                    node = _node(shingles)
-                    if node != _EMPTY and node not in seen:
-                        seen.add(node)
-                        keys.append(range_keys(shingles, percent, table))
-                        nodes.append(np.full(len(keys[-1]), node))
-            if not keys:
-                continue
-            key, node = np.concatenate(keys), np.concatenate(nodes)
+        for portion in _distinct_sets(batches, words, lambda shingles: _key_count(len(shingles), percent)):
+            keys = [range_keys(shingles, percent, table) for shingles in portion.values()]
+            node = np.repeat(np.fromiter(portion, np.int64, len(portion)), [len(k) for k in keys])
+            key = _short(np.concatenate(keys))
             order = np.lexsort((node, key))
             key, node = key[order], node[order]
             first = np.append(True, key[1:] != key[:-1])
             hub = node[first][np.cumsum(first) - 1]
             inner = smallest_reached(np.stack([node[~first], hub[~first]]))
-            least = node[first]
+            key, least = key[first], node[first]
             if inner.size:  # its nodes are in order
                 at = np.minimum(np.searchsorted(inner[0], least), inner.shape[1] - 1)
                 least = np.where(inner[0][at] == least, inner[1][at], least)
-            key = np.concatenate([key[first], texts.mix(inner[0].view(np.uint64) ^ texts.mix(inner[1].view(np.uint64)))])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key.view(np.int64)),
-                    pa.array(np.concatenate([least, inner[0]])),
-                    pa.array(np.concatenate([least, inner[1]])),
-                ],
-                ["key", "node", "hub"],
-            )
+                own = _short(texts.mix(inner[0].view(np.uint64) ^ texts.mix(inner[1].view(np.uint64))))
+                key, least = np.concatenate([key, own, own]), np.concatenate([least, *inner])
+            order = np.argsort(least)  # equal nodes in a row take little room
+            yield pa.RecordBatch.from_arrays([pa.array(key[order]), pa.array(least[order])], ["key", "node"])
 
-    rows = documents.select(texts.utf8(text)).mapInArrow(emit, "key bigint, node bigint, hub bigint")
-    least = F.min("hub").over(Window.partitionBy("key"))
-    return rows.select("node", least.alias("hub")).where("node != hub")
+    rows = documents.select(texts.utf8(text)).mapInArrow(emit, "key bigint, node bigint")
+    return rows.select("node", F.min("node").over(Window.partitionBy("key")).alias("hub")).where("node != hub")
 
 
 class _Group:
@@ -255,8 +279,11 @@ def link_group(nodes: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, per
     return [(int(nodes[i]), int(nodes[r])) for i, r in enumerate(root) if i != r]
 
 
-def _verified_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links between similar sets, from rows sorted into groups."""
+def _verified_links(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between similar sets, from the texts of each group.
+
+    Texts are dealt rather than their shingles, which take more room.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, np.ndarray, int]] = []
@@ -272,19 +299,20 @@ def _verified_links(members: DataFrame, percent: int) -> DataFrame:
             held.clear()
 
         for batch in batches:
-            columns = batch.to_pydict()
-            for *key, part, node, shingles in zip(*(columns[c] for c in _MEMBER_COLUMNS), strict=True):
+            columns = [batch.column(name).to_pylist() for name in _MEMBER_COLUMNS]
+            sets = (s for block in texts.blocks(batch.column("text")) for s in shingle_sets(block, words))
+            for *key, part, node, shingles in zip(*columns, sets, strict=True):
                 if key != current:
                     yield from close()
                     current = key
-                held.append((node, np.frombuffer(shingles, np.uint64), part))
+                held.append((node, shingles, part))
         yield from close()
 
     dealt = members.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-    return dealt.select(*_MEMBER_COLUMNS).mapInArrow(compare, "node bigint, hub bigint")
+    return dealt.select(*_MEMBER_COLUMNS, "text").mapInArrow(compare, "node bigint, hub bigint")
 
 
-_MEMBER_COLUMNS = ("component", "low", "high", "part", "node", "shingles")
+_MEMBER_COLUMNS = ("component", "low", "high", "part", "node")
 
 
 def similar_documents(
@@ -315,7 +343,7 @@ def similar_documents(
     near = _with_hubs(components(_candidate_links(source, "text", words, percent, common)))
     sizes = near.groupBy("component").agg(F.count("*").alias("size"))
     grouped = near.join(sizes, "component").join(lowest, "node").checkpoint()
-    links = _verified_links(_with_shingles(source, _in_blocks(grouped), words), percent)
+    links = _verified_links(_members(source, _in_blocks(grouped)), words, percent)
     linked = components(links)
 
     large = grouped.where(F.col("size") > BLOCK_DOCUMENTS).select("node", "lowest")
@@ -323,7 +351,7 @@ def similar_documents(
         labelled = large.join(_with_hubs(linked), "node", "left").withColumn("label", F.coalesce("component", "node"))
         labelled = labelled.drop("component").checkpoint()
         unsettled = _across_labels(labelled, _open_links(source, labelled, words, percent, common)).checkpoint()
-        found = _verified_links(_with_shingles(source, unsettled, words), percent)
+        found = _verified_links(_members(source, unsettled), words, percent)
         linked = components(linked.toDF("node", "hub").union(found))
 
     of_node = lowest.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -346,16 +374,10 @@ def _with_texts(source: DataFrame, nodes: DataFrame) -> DataFrame:
     return source.join(F.broadcast(nodes) if size <= MAX_BROADCAST_BYTES else nodes, "doc_id")
 
 
-def _with_shingles(source: DataFrame, dealt: DataFrame, words: int) -> DataFrame:
-    """Dealt nodes, each with the shingles of the document ``lowest``, once per block in ``blocks``."""
-
-    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([s.tobytes() for block in texts.blocks(batch) for s in shingle_sets(block, words)], pa.binary())
-
+def _members(source: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Dealt nodes, each with the text of the document ``lowest``, once per block in ``blocks``."""
     rows = _with_texts(source, dealt)
-    rows = rows.withColumn("shingles", F.arrow_udf(hashes, "binary")(texts.utf8("text")))
-    rows = rows.select("component", "node", "part", "shingles", F.explode("blocks").alias("other"))
+    rows = rows.select("component", "node", "part", texts.utf8("text").alias("text"), F.explode("blocks").alias("other"))
     return rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
 
 
