@@ -276,6 +276,15 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, words, percent,
     assert got == _groups(rows, words, percent)
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    shared, each = 100, 9
+    text = F.when(F.col("id") < shared * each, F.format_string("a%1$d b%1$d c%1$d %2$d", F.expr(f"id div {each}"), F.col("id")))
+    documents = spark.range(40_000).select(F.coalesce(text, F.format_string("x%1$d y%1$d z%1$d", F.col("id"))).alias("text"))
+    passages = pa.array([f"a{i} b{i} c{i}".encode() for i in range(shared)])
+    expected = {int(s[0]) for block in texts.blocks(passages) for s in jaccard.shingle_sets(block, 3)}
+    assert set(jaccard._common_shingles(documents, "text", 3).tolist()) == expected
+
+
 def test_a_task_holds_a_bounded_number_of_shingles(monkeypatch):
     monkeypatch.setattr(jaccard, "_HELD", 1000)
     monkeypatch.setattr(texts.blocks, "__defaults__", (1 << 10,))

@@ -43,9 +43,9 @@ from tripworks.session import ensure_checkpoint_dir
 _CLASS_RATIO = 1.3
 #: Ranges cut beyond those that similar sets can differ in, as a share of these.
 _SPARE_RANGES = 0.2
-#: A shingle is common if this many of about as many documents have it.  That only
-#: steers the grouping: common shingles do not count as a reason to compare.
-_COMMON, _LOOKED_AT = 3, 1 << 14
+#: A shingle is common if this share of all documents have it, and at least so many.
+#: That only steers the grouping: common shingles do not count as a reason to compare.
+_COMMON_SHARE, _COMMON = 2e-4, 3
 #: Shingles or keys that a task holds before it passes them on.
 _HELD = 1 << 20
 #: Bits of a range's key.  The others are zero, so that keys take less room on disk.
@@ -163,18 +163,20 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch], words: int, count: Callabl
 
 
 def _common_shingles(documents: DataFrame, text: str, words: int) -> np.ndarray:
-    """Shingles that many documents share, estimated from about 2^14 documents."""
+    """Shingles that many documents share, counted over all documents.
+
+    Each task passes on only those that it meets repeatedly, as a common one is.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for block in texts.blocks(batch.column(0)) for s in shingle_sets(block, words)]
-            shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(counts)], ["shingle", "n"])
-
-    ratio = max(1, documents.count() // _LOOKED_AT)
-    some = documents.where(F.pmod(F.xxhash64(text), F.lit(ratio)) == 0).select(text).distinct()
-    counts = some.select(texts.utf8(text)).mapInArrow(emit, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= _COMMON).select("shingle").toArrow()
+        for portion in _distinct_sets(batches, words, len):
+            met = np.sort(np.concatenate(list(portion.values())))
+            again, counts = np.unique(met[1:][met[1:] == met[:-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(counts + 1)], ["shingle", "n"])
+
+    counts = documents.select(texts.utf8(text)).mapInArrow(emit, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    least = max(_COMMON, _COMMON_SHARE * documents.count())
+    found = counts.where(F.col("n") >= least).select("shingle").toArrow()
     return found.column(0).to_numpy().view(np.uint64) if len(found) else np.zeros(0, np.uint64)
 
 
