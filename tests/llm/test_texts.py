@@ -11,6 +11,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -56,6 +57,14 @@ def test_token_columns(spark, odd, vocabulary):
     assert bpe.with_tokens(odd.limit(0), vocabulary).collect() == []
 
 
+def test_workers_keep_no_words_after_encoding(vocabulary):
+    tokenizer = bpe.Tokenizer(vocabulary)
+    batch = pa.array([f"some {i} words{i}" for i in range(500)])
+    first = list(bpe.encode_batches(iter([batch]), tokenizer))
+    assert not tokenizer.known and len(tokenizer.automaton.parts) == 1
+    assert list(bpe.encode_batches(iter([batch]), tokenizer)) == first
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/a"), ("block", "com/")]
     cases = {
@@ -221,6 +230,20 @@ def test_gram_documents_equal_plain_counts(spark):
     assert Counter((row.toxic, row.other) for row in counted.collect()) == wanted
 
 
+def test_counting_grams_takes_little_memory():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(500)]
+    lines = [" ".join(rng.choices(words, k=150)).encode() for _ in range(900)]
+    block = next(texts.blocks(pa.array(lines, pa.binary()), 1 << 20))
+    tracemalloc.start()
+    try:
+        for _ in toxicity._counted(block, np.zeros(len(lines), np.int32)):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 46 * len(block.data)
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_of_unseen_texts(spark, odd):
     rng = random.Random(4)
     words = [a + b for a in ("lo", "mi", "ter", "san") for b in ("na", "rek", "vo", "lin")]

@@ -18,6 +18,7 @@ after that, a byte costs one table look-up.
 
 from __future__ import annotations
 
+import gc
 import json
 from collections.abc import Iterator
 from functools import cached_property
@@ -40,6 +41,7 @@ _START = -1
 _MAX_STATES = 200_000
 _MAX_WORDS = 300_000
 _LONGEST_KEPT_WORD = 64
+_TEXTS_AT_ONCE = 500
 
 
 def byte_letters() -> dict[str, int]:
@@ -75,7 +77,7 @@ class Automaton:
         for text, token in number.items():
             self.ids[token] = vocabulary[text]
         self._spell(reached)
-        self._forget()
+        self.forget()
 
     def follows(self, first: int, second: int) -> bool:
         """Whether the automaton has an arc ``second`` after the token ``first``.
@@ -119,7 +121,7 @@ class Automaton:
             if self.token_at[node] < 0:
                 self.token_at[node] = token
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Drop the byte states; they are rebuilt when needed."""
         start = ((_START, _ROOT),)
         self.parts, self.last = [start], [-1]
@@ -155,7 +157,7 @@ class Automaton:
     def encode(self, word: bytes) -> list[int]:
         """Token ids of one pre-split word, in time linear in its length."""
         if len(self.parts) > _MAX_STATES:
-            self._forget()
+            self.forget()
         table, last, state, ends = self.table, self.last, 0, []
         for byte in word:
             following = table.get(state << 8 | byte)
@@ -215,6 +217,14 @@ class Tokenizer:
             ids.extend(chain.from_iterable([known(w) or make(w) for w in self.find_words(piece)]))
         return ids
 
+    def forget(self) -> None:
+        """Free the tables that encoding has filled in; they are rebuilt when needed."""
+        self.known.clear()
+        if "automaton" in vars(self):
+            self.automaton.forget()
+        gc.collect()  # returns the memory to the system, not only to Python
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a token sequence: its arc labels, joined."""
         return b"".join(map(self.arc_labels.__getitem__, ids))
@@ -236,6 +246,23 @@ def ship_vocabulary(spark: SparkSession, path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def encode_batches(batches: Iterator[pa.Array], tokenizer: Tokenizer) -> Iterator[pa.Array]:
+    """Token ids of each text, some hundred texts at a time.
+
+    Spark keeps a worker for later tasks of any kind, so after the last batch the
+    tokenizer frees its tables.
+    """
+    for texts in (batch[at : at + _TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE)):
+        parts, ends = [], [0]
+        for value in texts:
+            ids = tokenizer.encode(value.as_py() or "")
+            parts.append(np.array(ids, np.int32))
+            ends.append(ends[-1] + len(ids))
+        flat = np.concatenate(parts)
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+    tokenizer.forget()
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids (``array<int>``) of a text column; null and empty give no tokens.
 
@@ -244,15 +271,7 @@ def encode(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = shipped_tokenizer(vocabulary)
-        for batch in batches:
-            parts, ends = [], [0]
-            for value in batch:
-                ids = tokenizer.encode(value.as_py() or "")
-                parts.append(np.array(ids, np.int32))
-                ends.append(ends[-1] + len(ids))
-            flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+        yield from encode_batches(batches, shipped_tokenizer(vocabulary))
 
     return to_ids(text.cast("string"))
 

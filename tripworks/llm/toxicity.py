@@ -37,6 +37,8 @@ REGULARISATION = 0.001
 #: text within its block takes one bit less than the block's size.
 _BLOCK_BYTES = 1 << 20
 _ROW_BITS = 21
+#: Rows that a counting task hands to Spark at once.
+_COUNTED_ROWS = 1 << 16
 
 
 class Model(NamedTuple):
@@ -57,7 +59,10 @@ def _gram_ids(lowered: np.ndarray, size: int) -> np.ndarray:
     With the number of its text it fits 64 bits, so one plain sort finds the
     distinct n-grams of every text of a block.
     """
-    return (texts.grams(lowered, size) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(_ROW_BITS)
+    ids = texts.grams(lowered, size)
+    ids *= np.uint64(0x9E3779B97F4A7C15)
+    ids >>= np.uint64(_ROW_BITS)
+    return ids
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -68,14 +73,20 @@ def _changes(values: np.ndarray) -> np.ndarray:
 def _counted(block: texts.Block, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(n-grams, texts labelled 1, all texts) of a block, each text once, size by size."""
     lowered = texts.lower(block.data)
-    owner = np.repeat(np.arange(len(labels), dtype=np.uint64), np.diff(block.offsets))
+    owner = np.repeat(np.arange(len(labels), dtype=np.uint32), np.diff(block.offsets))
     for size in GRAM_BYTES:
-        keyed = np.delete(_gram_ids(lowered, size) << np.uint64(_ROW_BITS) | owner, texts.crossing(block.offsets, size))
+        keyed = _gram_ids(lowered, size)  # changed in place: a block's n-grams take eight times its size
+        keyed <<= np.uint64(_ROW_BITS)
+        keyed |= owner
+        keyed = np.delete(keyed, texts.crossing(block.offsets, size))
         keyed.sort()
         keyed = keyed[_changes(keyed)]
         grams = keyed >> np.uint64(_ROW_BITS)
+        keyed &= np.uint64((1 << _ROW_BITS) - 1)
+        toxic = np.zeros(len(keyed) + 1, np.int32)
+        np.cumsum(labels[keyed], out=toxic[1:])
+        del keyed
         starts = _changes(grams)
-        toxic = np.concatenate([[0], np.cumsum(labels[keyed & np.uint64((1 << _ROW_BITS) - 1)])])
         ends = np.append(starts[1:], len(grams))[: len(starts)]
         yield grams[starts], toxic[ends] - toxic[starts], ends - starts
 
@@ -85,12 +96,14 @@ def gram_documents(documents: DataFrame, text: str, label: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
+            labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int32)
             for block in texts.blocks(batch.column("text"), _BLOCK_BYTES):
                 marks = labels[block.first_row : block.first_row + len(block.offsets) - 1]
                 for grams, toxic, total in _counted(block, marks):
-                    columns = [pa.array(c.astype(np.int64)) for c in (grams, toxic, total - toxic)]
-                    yield pa.RecordBatch.from_arrays(columns, ["gram", "toxic", "other"])
+                    for at in range(0, len(grams), _COUNTED_ROWS):
+                        part = slice(at, at + _COUNTED_ROWS)
+                        columns = [pa.array(c[part].astype(np.int64)) for c in (grams, toxic, total - toxic)]
+                        yield pa.RecordBatch.from_arrays(columns, ["gram", "toxic", "other"])
 
     labelled = documents.select(_framed(F.col(text)).alias("text"), F.col(label).cast("double").alias("label"))
     parts = labelled.where("label in (0, 1)").mapInArrow(count, "gram bigint, toxic bigint, other bigint")
@@ -132,13 +145,8 @@ def train(documents: DataFrame, text: str = "text", label: str = "toxic") -> Mod
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = texts.HashTable(shipped.value)
         for batch in batches:
-            parts, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-            for block in texts.blocks(batch):
-                rows, numbers = _known(table, block)
-                parts.append(numbers[np.argsort(rows, kind="stable")])
-                sizes.append(np.bincount(rows, minlength=len(block.offsets) - 1))
-            ends = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-            yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).astype(np.int32)))
+            for block in texts.blocks(batch):  # the n-grams of a whole batch can take more memory than its texts
+                yield _known_lists(table, block)
 
     terms = F.arrow_udf(features, "array<int>")(_framed(F.col(text))).cast("array<string>")
     rows = labelled.select(F.col(label).cast("double").alias("label"), terms.alias("terms"))
@@ -163,6 +171,13 @@ def _known(table: texts.HashTable, block: texts.Block) -> tuple[np.ndarray, np.n
     return np.divmod(np.unique(np.concatenate(pairs)), len(table.slots))
 
 
+def _known_lists(table: texts.HashTable, block: texts.Block) -> pa.ListArray:
+    """For each text of a block, the numbers of the model's n-grams in it."""
+    rows, numbers = _known(table, block)  # in the order of the texts
+    ends = np.searchsorted(rows, np.arange(len(block.offsets)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers.astype(np.int32)))
+
+
 def score(text: str | Column, model: Model, documents: DataFrame) -> Column:
     """The probability (0 to 1) that a text is toxic; null and empty get the bias's."""
     shipped = documents.sparkSession.sparkContext.broadcast(model)
